@@ -150,3 +150,95 @@ def common_point_of_compromise(silver: DataFrame, lookback_days: int = 30) -> Da
     active = tx.groupBy("merchant").agg(F.countDistinct("cc_num").alias("active_cards"))
     return (compromised.join(active, "merchant")
             .withColumn("compromise_share", F.col("compromised_cards") / F.col("active_cards")))
+
+
+# DuckDB statements of the same reports, over plain per-card windows.
+def _dedup_sql(table: str = "card_txns") -> str:
+    """Latest delivery per transaction; ties broken like Spark's ``max(struct)`` (NULL lowest)."""
+    from ledgerlight.schema import TRANSACTION_COLUMNS
+    rest = [c for c in TRANSACTION_COLUMNS if c not in ("trans_num", "ingested_at")]
+    order = ", ".join(f'"{c}" DESC NULLS LAST' for c in ["ingested_at", *rest])
+    return f"SELECT * FROM {table} QUALIFY row_number() OVER (PARTITION BY trans_num ORDER BY {order}) = 1"
+
+
+_DEDUP = _dedup_sql()
+
+
+def _dedup_silver(select: str) -> str:
+    from ledgerlight.oracle import silver_cte
+    return f"WITH dd AS ({_DEDUP}), silver AS ({silver_cte('dd')}), tx AS (SELECT * FROM silver WHERE ts IS NOT NULL)\n{select}"
+
+
+CARD_PROFILE_SQL = _dedup_silver(
+    "SELECT cc_num, count(*)::BIGINT AS txn_count, sum(amt) AS total_amount, "
+    "coalesce(sum(is_fraud), 0)::BIGINT AS fraud_count, count(DISTINCT merchant)::BIGINT AS distinct_merchants, "
+    "min(transaction_timestamp) AS first_txn_at, max(transaction_timestamp) AS last_txn_at, "
+    "min(CASE WHEN is_fraud = 1 THEN transaction_timestamp END) AS first_fraud_at FROM silver GROUP BY 1")
+CARD_OVERLAP_BETWEEN_SPLITS_SQL = (
+    "SELECT cc_num, count(DISTINCT trans_num) FILTER (WHERE f = 1)::BIGINT AS train_txns, "
+    "count(DISTINCT trans_num) FILTER (WHERE f = 2)::BIGINT AS test_txns, "
+    "count(DISTINCT trans_num) FILTER (WHERE f = 1) > 0 AND count(DISTINCT trans_num) FILTER (WHERE f = 2) > 0 AS in_both "
+    "FROM (SELECT cc_num, trans_num, 1 AS f FROM card_txns UNION ALL SELECT cc_num, trans_num, 2 FROM card_txns_test) GROUP BY 1")
+CARD_RUNNING_TOTALS_SQL = _dedup_silver(
+    "SELECT trans_num, cc_num, row_number() OVER w::BIGINT AS running_count, "
+    "coalesce(sum(amt) OVER w, 0.0) AS running_amount FROM tx "
+    "WINDOW w AS (PARTITION BY cc_num ORDER BY ts, trans_num ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)")
+TIME_SINCE_LAST_TXN_SQL = _dedup_silver(
+    "SELECT trans_num, cc_num, lag(trans_num) OVER w AS prev_trans_num, "
+    "(epoch(ts) - epoch(lag(ts) OVER w))::BIGINT AS seconds_since_prev FROM tx "
+    "WINDOW w AS (PARTITION BY cc_num ORDER BY ts, trans_num)")
+IMPOSSIBLE_TRAVEL_SQL = _dedup_silver(
+    "SELECT trans_num, prev_trans_num, cc_num, distance_km, elapsed_seconds, speed_kmh FROM ("
+    "SELECT *, CASE WHEN elapsed_seconds <> 0 THEN distance_km / (elapsed_seconds / 3600.0) END AS speed_kmh FROM ("
+    "SELECT trans_num, prev_trans_num, cc_num, "
+    "6371.0 * 2 * atan2(sqrt(a), sqrt(1 - a)) AS distance_km, elapsed_seconds FROM ("
+    "SELECT *, sin(radians(merch_lat - plat) / 2) * sin(radians(merch_lat - plat) / 2) "
+    "+ cos(radians(plat)) * cos(radians(merch_lat)) * sin(radians(merch_long - plong) / 2) * sin(radians(merch_long - plong) / 2) AS a "
+    "FROM (SELECT trans_num, cc_num, merch_lat, merch_long, lag(trans_num) OVER w AS prev_trans_num, "
+    "lag(merch_lat) OVER w AS plat, lag(merch_long) OVER w AS plong, "
+    "(epoch(ts) - epoch(lag(ts) OVER w))::BIGINT AS elapsed_seconds FROM tx "
+    "WINDOW w AS (PARTITION BY cc_num ORDER BY ts, trans_num)) "
+    "WHERE prev_trans_num IS NOT NULL AND merch_lat IS NOT NULL AND merch_long IS NOT NULL "
+    "AND plat IS NOT NULL AND plong IS NOT NULL))) "
+    "WHERE distance_km > 100 AND (elapsed_seconds = 0 OR speed_kmh > 800)")
+
+
+def _sessions_sql(gap: int, where: str, names: tuple[str, str, str, str, str], with_fraud: bool) -> str:
+    start, end, count, amount, frauds = names
+    fraud_col = f", coalesce(sum(is_fraud), 0)::BIGINT AS {frauds}" if with_fraud else ""
+    return _dedup_silver(
+        f"SELECT cc_num, min(transaction_timestamp) AS {start}, max(transaction_timestamp) AS {end}, "
+        f"count(*)::BIGINT AS {count}, coalesce(sum(amt), 0.0) AS {amount}{fraud_col} FROM ("
+        "SELECT *, sum(s) OVER (PARTITION BY cc_num ORDER BY ts, trans_num ROWS UNBOUNDED PRECEDING) AS sid FROM ("
+        f"SELECT *, CASE WHEN lag(ts) OVER w IS NULL OR epoch(ts) - epoch(lag(ts) OVER w) > {gap} THEN 1 ELSE 0 END AS s "
+        f"FROM tx WHERE {where} WINDOW w AS (PARTITION BY cc_num ORDER BY ts, trans_num))) GROUP BY cc_num, sid")
+
+
+CARD_SESSIONS_SQL = _sessions_sql(1800, "true", ("session_start", "session_end", "txn_count", "total_amount",
+                                                  "fraud_count"), True)
+FRAUD_BURSTS_SQL = _sessions_sql(259200, "is_fraud = 1", ("burst_start", "burst_end", "frauds", "fraud_amount",
+                                                           ""), False)
+CARD_VELOCITY_SQL = _dedup_silver(
+    "SELECT a.trans_num, a.cc_num, a.transaction_timestamp, "
+    "count(b.trans_num) FILTER (WHERE epoch(b.ts) >= epoch(a.ts) - 3600)::BIGINT AS txns_prev_1h, "
+    "count(b.trans_num)::BIGINT AS txns_prev_24h, coalesce(sum(b.amt), 0.0) AS amount_prev_24h "
+    "FROM tx a LEFT JOIN tx b ON a.cc_num = b.cc_num AND b.trans_num <> a.trans_num "
+    "AND b.ts <= a.ts AND epoch(b.ts) >= epoch(a.ts) - 86400 GROUP BY 1, 2, 3")
+NEW_MERCHANT_FLAGS_SQL = _dedup_silver(
+    "SELECT trans_num, cc_num, merchant, merchant IS NULL OR row_number() OVER "
+    "(PARTITION BY cc_num, merchant ORDER BY ts, trans_num) = 1 AS is_new_merchant FROM tx")
+AMOUNT_OUTLIERS_PER_CARD_SQL = _dedup_silver(
+    "SELECT trans_num, cc_num, amt, card_mean, card_stddev, z FROM ("
+    "SELECT s.trans_num, s.cc_num, s.amt, c.card_mean, c.card_stddev, (s.amt - c.card_mean) / c.card_stddev AS z "
+    "FROM silver s JOIN (SELECT cc_num, count(amt) AS n, avg(amt) AS card_mean, stddev_samp(amt) AS card_stddev "
+    "FROM silver WHERE amt IS NOT NULL GROUP BY 1) c ON s.cc_num = c.cc_num "
+    "WHERE c.n >= 10 AND c.card_stddev <> 0) WHERE z > 3")
+COMMON_POINT_OF_COMPROMISE_SQL = _dedup_silver(
+    ", ff AS (SELECT cc_num, min(ts) AS f FROM tx WHERE is_fraud = 1 GROUP BY 1), "
+    "ex AS (SELECT DISTINCT tx.merchant, tx.cc_num FROM tx JOIN ff ON tx.cc_num = ff.cc_num "
+    "WHERE is_fraud IS DISTINCT FROM 1 AND tx.ts >= ff.f - INTERVAL 30 DAY AND tx.ts < ff.f), "
+    "act AS (SELECT merchant, count(DISTINCT cc_num) AS active_cards FROM tx GROUP BY 1) "
+    "SELECT ex.merchant, count(*)::BIGINT AS compromised_cards, any_value(act.active_cards)::BIGINT AS active_cards, "
+    "count(*) / any_value(act.active_cards) AS compromise_share FROM ex JOIN act ON ex.merchant = act.merchant GROUP BY 1"
+).replace("tx AS (SELECT * FROM silver WHERE ts IS NOT NULL)\n,", "tx AS (SELECT * FROM silver WHERE ts IS NOT NULL),")
+DEDUP_TRANSACTIONS_SQL = _DEDUP

@@ -158,3 +158,15 @@ ORPHAN_FRAUD_REPORTS_SQL = (
     "SELECT * FROM fraud_reports r WHERE trans_num IS NOT NULL AND NOT EXISTS ("
     "SELECT 1 FROM (SELECT trans_num FROM card_txns UNION ALL SELECT trans_num FROM card_txns_test) t "
     "WHERE t.trans_num = r.trans_num)")
+
+
+def _chargeback_lag_sql() -> str:
+    from ledgerlight.operators.cards import _dedup_silver
+    return _dedup_silver(
+        "SELECT category, count(*)::BIGINT AS reports, avg(lag) AS avg_lag_days, max(lag) AS max_lag_days FROM ("
+        "SELECT tx.category, (epoch_us(r.first_report) - epoch_us(tx.ts)) / 1e6 / 86400.0 AS lag FROM tx JOIN ("
+        "SELECT trans_num, min(reported_at) AS first_report FROM fraud_reports "
+        "WHERE trans_num IS NOT NULL AND label = 1 GROUP BY 1) r ON tx.trans_num = r.trans_num) GROUP BY 1")
+
+
+CHARGEBACK_LAG_BY_CATEGORY_SQL = _chargeback_lag_sql()

@@ -53,3 +53,16 @@ def approx_top_merchants(feed: DataFrame, top: int = 10) -> DataFrame:
 MERCHANT_CATEGORY_CONFLICTS_SQL = (
     "SELECT merchant, list_sort(list_distinct(list(category))) AS categories, count(*)::BIGINT AS rows "
     "FROM card_txns GROUP BY 1 HAVING count(DISTINCT category) > 1")
+
+
+def _merchant_profile_sql() -> str:
+    from ledgerlight.operators.cards import _dedup_silver
+    return _dedup_silver(
+        "SELECT merchant, count(*)::BIGINT AS txn_count, count(DISTINCT cc_num)::BIGINT AS distinct_cards, "
+        "avg(amt) AS avg_amount, coalesce(sum(is_fraud), 0)::BIGINT AS fraud_count, "
+        "coalesce(sum(is_fraud), 0) / count(*) AS fraud_rate, "
+        "avg(CASE WHEN NOT isnan(distance_customer_merchant) THEN distance_customer_merchant END) AS avg_distance_km "
+        "FROM silver GROUP BY 1")
+
+
+MERCHANT_PROFILE_SQL = _merchant_profile_sql()

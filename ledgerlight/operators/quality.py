@@ -114,4 +114,4 @@ VALIDATED_SILVER_SQL = with_silver(
     "CASE WHEN ts IS NULL THEN 'bad_time' END, "
     "CASE WHEN amt IS NULL THEN 'missing_amount' END, "
     "CASE WHEN category IS NULL OR regexp_full_match(category, '\\s*') THEN 'missing_category' END"
-    "], x -> x IS NOT NULL) AS reasons FROM silver)")
+    "], lambda x: x IS NOT NULL) AS reasons FROM silver)")
