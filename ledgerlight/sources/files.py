@@ -39,10 +39,17 @@ def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None,
     return spark.read.options(**opts).schema(T.StructType(fields)).csv(path)
 
 
+# Timestamps keep their microseconds (Spark's default CSV format stops at milliseconds).
+CSV_WRITE_OPTIONS = {**CSV_TEXT_OPTIONS, "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
+
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite",
-              options: dict[str, str] | None = None) -> None:
+              options: dict[str, str] | None = None, partition_by: list[str] | None = None) -> None:
     """Write a table as header-carrying CSV that :func:`csv_scan` reads back unchanged."""
-    df.write.mode(mode).options(**{**CSV_TEXT_OPTIONS, **(options or {})}).csv(path)
+    writer = df.write.mode(mode).options(**{**CSV_WRITE_OPTIONS, **(options or {})})
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.csv(path)
 
 
 def parquet_scan(spark: SparkSession, path: str) -> DataFrame:
