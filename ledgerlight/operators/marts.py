@@ -9,7 +9,7 @@ hot key (one merchant with a tenth of all rows) is folded inside the map tasks.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,20 +33,20 @@ def fraud_rate_by(df: DataFrame, keys: Sequence[str | Column], extra: Sequence[C
     return agg.withColumn(RATE, F.col(FRAUDS) / F.col(TOTAL))
 
 
-# The five gold marts: name -> (key column, key expression over silver, has avg_amount).
-MARTS: dict[str, tuple[str, Column | None, bool]] = {
+# The five gold marts: name -> (key column, key expression over silver or None, has avg_amount).
+MARTS: dict[str, tuple[str, Callable[[], Column] | None, bool]] = {
     "fraud_by_category": ("category", None, True),
     "fraud_by_state": ("state", None, False),
     "fraud_by_hour": ("transaction_hour", None, False),
-    "fraud_by_age_group": ("age_group", age_group("customer_age"), False),
-    "fraud_by_distance": ("distance_bucket", distance_bucket("distance_customer_merchant"), False),
+    "fraud_by_age_group": ("age_group", lambda: age_group("customer_age"), False),
+    "fraud_by_distance": ("distance_bucket", lambda: distance_bucket("distance_customer_merchant"), False),
 }
 
 
 def mart(silver: DataFrame, name: str) -> DataFrame:
     """One gold mart with its own typed key column."""
     key, expr, with_avg = MARTS[name]
-    src = silver if expr is None else silver.withColumn(key, expr)
+    src = silver if expr is None else silver.withColumn(key, expr())
     extra = [F.avg("amt").alias("avg_amount")] if with_avg else []
     return fraud_rate_by(src, [key], extra)
 
@@ -84,7 +84,7 @@ def stacked_marts(silver: DataFrame) -> DataFrame:
     """
     pairs = F.array(*[
         F.struct(F.lit(name).alias("mart"),
-                 (F.col(key) if expr is None else expr).cast("string").alias("key"),
+                 (F.col(key) if expr is None else expr()).cast("string").alias("key"),
                  (F.col("amt") if with_avg else F.lit(None).cast("double")).alias("amount"))
         for name, (key, expr, with_avg) in MARTS.items()
     ])

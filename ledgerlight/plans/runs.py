@@ -121,3 +121,22 @@ def fraud_ring_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merchant_risk_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.merchant_risk_propagation(load_feed(spark, data_dir))
+
+
+def _sql():
+    from ledgerlight.operators.cards import _dedup_sql
+    from ledgerlight.operators.labels import LABEL_MERGE_SQL
+    from ledgerlight.operators.marts import stacked_marts_sql
+    from ledgerlight.oracle import silver_cte
+    from ledgerlight.schema import FEATURE_COLUMNS, TRANSACTION_COLUMNS
+    cols = ", ".join(f'"{c}"' for c in TRANSACTION_COLUMNS + FEATURE_COLUMNS)
+    silver = f"WITH silver AS ({silver_cte('card_txns')}) SELECT {cols} FROM silver"
+    corrected = (f"WITH dd AS ({_dedup_sql()}), lm AS ({LABEL_MERGE_SQL}), "
+                 "card_txns_corrected AS (SELECT dd.* REPLACE (lm.is_fraud AS is_fraud) "
+                 "FROM dd JOIN lm ON dd.trans_num = lm.trans_num) ")
+    stacked = stacked_marts_sql("card_txns_corrected")
+    assert stacked.startswith("WITH ")
+    return silver, corrected + ", " + stacked[len("WITH "):]
+
+
+SILVER_ENRICH_SQL, CORRECTED_MARTS_SQL = _sql()

@@ -45,16 +45,29 @@ def _norm(v, digits: int):
     return v
 
 
-def rows_of_spark(df, digits: int = 6) -> list[tuple]:
-    return sorted((tuple(_norm(x, digits) for x in r) for r in df.collect()), key=repr)
+def _key(row: tuple) -> str:
+    return repr(tuple(round(v, 3) if isinstance(v, float) else v for v in row))
 
 
-def rows_of_duck(con, sql: str, digits: int = 6) -> list[tuple]:
-    return sorted((tuple(_norm(x, digits) for x in r) for r in con.execute(sql).fetchall()), key=repr)
+def rows_of_spark(df, digits: int = 9) -> list[tuple]:
+    return sorted((tuple(_norm(x, digits) for x in r) for r in df.collect()), key=_key)
 
 
-def assert_same(df, con, sql: str, digits: int = 6) -> None:
-    got, want = rows_of_spark(df, digits), rows_of_duck(con, sql, digits)
+def rows_of_duck(con, sql: str, digits: int = 9) -> list[tuple]:
+    return sorted((tuple(_norm(x, digits) for x in r) for r in con.execute(sql).fetchall()), key=_key)
+
+
+def _close(a, b, tol: float) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=tol, abs_tol=tol)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, tol) for x, y in zip(a, b))
+    return a == b
+
+
+def assert_same(df, con, sql: str, tol: float = 1e-7) -> None:
+    """Same multiset of rows; doubles equal within ``tol`` (relative or absolute)."""
+    got, want = rows_of_spark(df), rows_of_duck(con, sql)
     assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
     for g, w in zip(got, want):
-        assert g == w, f"row differs:\n spark {g}\n duck  {w}"
+        assert _close(g, w, tol), f"row differs:\n spark {g}\n duck  {w}"
