@@ -44,7 +44,9 @@ def with_previous(df: DataFrame, key: str, carry: Sequence[str], ts: str = "tran
     packed = F.struct(*[F.col(c).alias(c) for c in fields])
     base = _chunked(df, ts, width)
     inside = base.withColumn("_prev_in", F.lag(packed).over(_chunk_window(key, ts, tie)))
-    last = base.groupBy(key, _CHUNK).agg(F.max(packed).alias("_last"))
+    # Summarise from the windowed rows: they are already partitioned by (key, chunk),
+    # so the summary needs no shuffle of its own and shares the input exchange.
+    last = inside.groupBy(key, _CHUNK).agg(F.max(packed).alias("_last"))
     per_key = Window.partitionBy(key).orderBy(_CHUNK)
     carried = last.select(key, _CHUNK, F.lag("_last").over(per_key).alias("_carry"))
     joined = inside.join(carried, [key, _CHUNK], "left")
@@ -60,7 +62,7 @@ def with_running_sums(df: DataFrame, key: str, measures: dict[str, Column],
     base = _chunked(df, ts, width).withColumns({f"_m_{n}": c for n, c in measures.items()})
     upto = _chunk_window(key, ts, tie).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     inside = base.withColumns({f"_in_{n}": F.sum(f"_m_{n}").over(upto) for n in measures})
-    totals = base.groupBy(key, _CHUNK).agg(*[F.sum(f"_m_{n}").alias(f"_t_{n}") for n in measures])
+    totals = inside.groupBy(key, _CHUNK).agg(*[F.sum(f"_m_{n}").alias(f"_t_{n}") for n in measures])
     before = Window.partitionBy(key).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(key, _CHUNK, *[F.sum(f"_t_{n}").over(before).alias(f"_o_{n}") for n in measures])
     joined = inside.join(offsets, [key, _CHUNK], "left")
@@ -79,7 +81,7 @@ def with_session_start(df: DataFrame, key: str, gap_seconds: int, ts: str = "tra
     starts = prev.withColumn("_start", F.when(F.col(f"_p_{ts}").isNull() | (gap > gap_seconds), F.col(ts)))
     upto = _chunk_window(key, ts, tie).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     inside = starts.withColumn("_start_in", F.max("_start").over(upto))
-    last = starts.groupBy(key, _CHUNK).agg(F.max("_start").alias("_chunk_start"))
+    last = inside.groupBy(key, _CHUNK).agg(F.max("_start").alias("_chunk_start"))
     before = Window.partitionBy(key).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
     carried = last.select(key, _CHUNK, F.max("_chunk_start").over(before).alias("_carry_start"))
     joined = inside.join(carried, [key, _CHUNK], "left")
