@@ -125,3 +125,31 @@ def test_fraud_model_ranks_holdout(spark, sf_mid, tmp_path):
     reloaded = PipelineModel.load(str(tmp_path / "model"))
     scores = models.score(reloaded, enrich(load_feed(spark, sf_mid, "card_txns_test"), "2026-01-01"))
     assert scores.where((F.col("fraud_score") < 0) | (F.col("fraud_score") > 1)).count() == 0
+
+
+def test_risk_propagation_matches_plain_iteration(spark):
+    # Made-up card-merchant activity with a few frauds.
+    rows = [(1, "a", 1), (1, "a", 0), (1, "b", 0), (2, "b", 1), (2, "c", 0), (3, "c", 0), (3, "d", 0),
+            (4, "d", 0), (4, "a", 1), (5, "e", 0)]
+    feed = spark.createDataFrame(rows, "cc_num bigint, merchant string, is_fraud int")
+    got = {r.merchant: r.risk_score for r in graph.merchant_risk_propagation(feed, tolerance=0.0, max_rounds=6).collect()}
+    w, txns, frauds = {}, {}, {}
+    for c, m, f in rows:
+        w[(c, m)] = w.get((c, m), 0) + 1
+        txns[m] = txns.get(m, 0) + 1
+        frauds[m] = frauds.get(m, 0) + f
+    prior = {m: frauds[m] / txns[m] for m in txns}
+    risk = dict(prior)
+    for _ in range(6):
+        card = {}
+        for c in {c for c, _ in w}:
+            edges = [(m, n) for (cc, m), n in w.items() if cc == c]
+            card[c] = sum(n * risk[m] for m, n in edges) / sum(n for _, n in edges)
+        new = {}
+        for m in prior:
+            edges = [(c, n) for (c, mm), n in w.items() if mm == m]
+            spread = sum(n * card[c] for c, n in edges) / sum(n for _, n in edges)
+            new[m] = 0.5 * prior[m] + 0.5 * spread
+        risk = new
+    assert got.keys() == risk.keys()
+    assert all(math.isclose(got[m], risk[m], abs_tol=1e-9) for m in risk)
