@@ -47,7 +47,7 @@ def card_overlap_between_splits(train: DataFrame, holdout: DataFrame) -> DataFra
     return counts.withColumn("in_both", (F.col("train_txns") > 0) & (F.col("test_txns") > 0))
 
 
-def card_running_totals(silver: DataFrame, width: int = seq.DAY_SECONDS) -> DataFrame:
+def card_running_totals(silver: DataFrame, width: int | str = "auto") -> DataFrame:
     out = seq.with_running_sums(timed(silver), "cc_num", {
         "running_count": F.lit(1).cast("bigint"),
         "running_amount": F.coalesce(F.col("amt"), F.lit(0.0)),
@@ -55,7 +55,7 @@ def card_running_totals(silver: DataFrame, width: int = seq.DAY_SECONDS) -> Data
     return out.select("trans_num", "cc_num", "running_count", "running_amount")
 
 
-def time_since_last_txn(silver: DataFrame, width: int = seq.DAY_SECONDS) -> DataFrame:
+def time_since_last_txn(silver: DataFrame, width: int | str = "auto") -> DataFrame:
     out = seq.with_previous(timed(silver), "cc_num", [], width=width)
     seconds = (F.unix_seconds("transaction_timestamp") - F.unix_seconds("prev_transaction_timestamp"))
     return out.select("trans_num", "cc_num", F.col("prev_trans_num"),
@@ -63,7 +63,7 @@ def time_since_last_txn(silver: DataFrame, width: int = seq.DAY_SECONDS) -> Data
 
 
 def impossible_travel(silver: DataFrame, min_km: float = 100.0, max_kmh: float = 800.0,
-                      width: int = seq.DAY_SECONDS) -> DataFrame:
+                      width: int | str = "auto") -> DataFrame:
     """Consecutive transactions of a card whose merchant points are too far apart for the time."""
     out = seq.with_previous(timed(silver), "cc_num", ["merch_lat", "merch_long"], width=width)
     km = haversine_km("prev_merch_lat", "prev_merch_long", "merch_lat", "merch_long")
@@ -79,7 +79,7 @@ def impossible_travel(silver: DataFrame, min_km: float = 100.0, max_kmh: float =
                    & ((F.col("elapsed_seconds") == 0) | (F.col("speed_kmh") > max_kmh))))
 
 
-def card_sessions(silver: DataFrame, gap_seconds: int = 1800, width: int = seq.DAY_SECONDS) -> DataFrame:
+def card_sessions(silver: DataFrame, gap_seconds: int = 1800, width: int | str = "auto") -> DataFrame:
     """Sessions of each card, split where the gap to the previous transaction exceeds ``gap_seconds``."""
     rows = seq.with_session_start(timed(silver), "cc_num", gap_seconds, width=width)
     return rows.groupBy("cc_num", "session_start").agg(
@@ -90,7 +90,7 @@ def card_sessions(silver: DataFrame, gap_seconds: int = 1800, width: int = seq.D
     ).select("cc_num", "session_start", "session_end", "txn_count", "total_amount", "fraud_count")
 
 
-def fraud_bursts(silver: DataFrame, gap_seconds: int = 259200, width: int = seq.DAY_SECONDS) -> DataFrame:
+def fraud_bursts(silver: DataFrame, gap_seconds: int = 259200, width: int | str = "auto") -> DataFrame:
     """Bursts of a card's fraudulent transactions, split by gaps over ``gap_seconds``."""
     frauds = timed(silver).where(F.col("is_fraud") == 1)
     rows = seq.with_session_start(frauds, "cc_num", gap_seconds, width=width, out="burst_start")
@@ -101,11 +101,10 @@ def fraud_bursts(silver: DataFrame, gap_seconds: int = 259200, width: int = seq.
     ).select("cc_num", "burst_start", "burst_end", "frauds", "fraud_amount")
 
 
-def card_velocity(silver: DataFrame) -> DataFrame:
+def card_velocity(silver: DataFrame, width: int | str = "auto") -> DataFrame:
     """How many transactions (and how much money) the card had in the hour and day before each one."""
-    out = seq.with_trailing_counts(timed(silver), "cc_num",
-                                   {"txns_prev_1h": 3600, "txns_prev_24h": 86400},
-                                   {"amount_prev_24h": 86400})
+    out = seq.trailing_counts(timed(silver), "cc_num", {"txns_prev_1h": 3600, "txns_prev_24h": 86400},
+                              {"amount_prev_24h": 86400}, carry=["transaction_timestamp"], width=width)
     return out.select("trans_num", "cc_num", "transaction_timestamp", "txns_prev_1h",
                       "txns_prev_24h", "amount_prev_24h")
 

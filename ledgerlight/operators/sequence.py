@@ -2,15 +2,22 @@
 
 A window partitioned by card alone sends every transaction of a card to one
 task; a card holding a large share of the feed would then serialise the job.
-These operators cut each card's timeline into chunks of ``width`` seconds
-(a day by default) and window over ``(card, chunk)`` instead.  What a chunk
-needs from earlier chunks (the previous row, running offsets, the open
-session's start) is carried from one small row per ``(card, chunk)``: that
-summary table is windowed per card, which is bounded by the number of chunks in
-the period, not by the card's row count, and joined back on ``(card, chunk)``.
-The join reuses the windowed side's partitioning, so only the summary moves.
-
-Rows must have a non-NULL order time; ties in time are broken by ``tie``.
+These operators cut each card's timeline into chunks and window over
+``(card, chunk)`` instead.  What a chunk needs from earlier chunks (the
+previous row, running offsets, the open session's start) is carried from one
+small row per ``(card, chunk)``: that summary is windowed per card, which is
+bounded by the number of chunks of the card, and joined back on
+``(card, chunk)``.  The join reuses the windowed side's partitioning, so only
+the summary moves.
+
+Chunk widths are either fixed (seconds) or ``"auto"``: each card then gets a
+power-of-two width sized so that a chunk holds about ``target_rows`` of its
+rows on average, from a day for ordinary cards down to a second for a card
+that dominates the feed.
+
+Trailing-window counts are differences of running counts read at probe
+times, so they work with any chunk width as well.  Rows must have a non-NULL
+order time; ties in time are broken by ``tie``.
 """
 
 from __future__ import annotations
@@ -21,20 +28,37 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DAY_SECONDS = 86400
-_T, _CHUNK = "_seq_t", "_seq_chunk"
+TARGET_ROWS = 1_000_000
+_US, _CHUNK, _WIDTH = "_seq_us", "_seq_chunk", "_seq_width"
 
 
-def _chunked(df: DataFrame, ts: str, width: int) -> DataFrame:
-    return df.withColumn(_T, F.unix_seconds(F.col(ts))) \
-             .withColumn(_CHUNK, F.floor(F.col(_T) / F.lit(width)))
+def chunk_widths(df: DataFrame, key: str, ts: str, target_rows: int = TARGET_ROWS,
+                 max_width: int = DAY_SECONDS, min_width: int = 1) -> DataFrame:
+    """Per key, a power-of-two chunk width in seconds giving about ``target_rows`` rows per chunk."""
+    t = F.unix_seconds(F.col(ts))
+    stats = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"), (F.max(t) - F.min(t) + 1).alias("_span"))
+    ideal = F.col("_span") * F.lit(float(target_rows)) / F.col("_n")
+    capped = F.least(F.greatest(ideal, F.lit(float(min_width))), F.lit(float(max_width)))
+    width = F.pow(F.lit(2.0), F.floor(F.log2(capped))).cast("long")
+    return stats.select(key, F.least(width, F.lit(max_width)).alias(_WIDTH))
 
 
-def _chunk_window(key: str, ts: str, tie: str) -> Window:
-    return Window.partitionBy(key, _CHUNK).orderBy(F.col(ts), F.col(tie))
+def _chunked(df: DataFrame, key: str, ts: str, width: int | str, target_rows: int) -> DataFrame:
+    us = F.unix_micros(F.col(ts))
+    if width == "auto":
+        widths = chunk_widths(df, key, ts, target_rows)
+        with_w = df.join(widths, key, "left")
+        return with_w.withColumn(_US, us).withColumn(_CHUNK, F.floor(F.col(_US) / (F.col(_WIDTH) * 1_000_000)))
+    return df.withColumn(_US, us).withColumn(_CHUNK, F.floor(F.col(_US) / F.lit(int(width) * 1_000_000)))
+
+
+def _chunk_window(key: str, order: Sequence[str]) -> Window:
+    return Window.partitionBy(key, _CHUNK).orderBy(*[F.col(c) for c in order])
 
 
 def with_previous(df: DataFrame, key: str, carry: Sequence[str], ts: str = "transaction_timestamp",
-                  tie: str = "trans_num", width: int = DAY_SECONDS, prefix: str = "prev_") -> DataFrame:
+                  tie: str = "trans_num", width: int | str = "auto", prefix: str = "prev_",
+                  target_rows: int = TARGET_ROWS) -> DataFrame:
     """Add ``prev_<c>`` for ``ts``, ``tie`` and every ``carry`` column: the key's previous row.
 
     The first row of a key gets NULLs.  The result keeps the internal chunk
@@ -42,10 +66,9 @@ def with_previous(df: DataFrame, key: str, carry: Sequence[str], ts: str = "tran
     """
     fields = [ts, tie] + [c for c in carry if c not in (ts, tie)]
     packed = F.struct(*[F.col(c).alias(c) for c in fields])
-    base = _chunked(df, ts, width)
-    inside = base.withColumn("_prev_in", F.lag(packed).over(_chunk_window(key, ts, tie)))
-    # Summarise from the windowed rows: they are already partitioned by (key, chunk),
-    # so the summary needs no shuffle of its own and shares the input exchange.
+    base = _chunked(df, key, ts, width, target_rows)
+    inside = base.withColumn("_prev_in", F.lag(packed).over(_chunk_window(key, [ts, tie])))
+    # Summarise from the windowed rows: they are already partitioned by (key, chunk).
     last = inside.groupBy(key, _CHUNK).agg(F.max(packed).alias("_last"))
     per_key = Window.partitionBy(key).orderBy(_CHUNK)
     carried = last.select(key, _CHUNK, F.lag("_last").over(per_key).alias("_carry"))
@@ -56,11 +79,15 @@ def with_previous(df: DataFrame, key: str, carry: Sequence[str], ts: str = "tran
 
 
 def with_running_sums(df: DataFrame, key: str, measures: dict[str, Column],
-                      ts: str = "transaction_timestamp", tie: str = "trans_num",
-                      width: int = DAY_SECONDS) -> DataFrame:
-    """Add running sums (up to and including each row, in key order) named by ``measures``."""
-    base = _chunked(df, ts, width).withColumns({f"_m_{n}": c for n, c in measures.items()})
-    upto = _chunk_window(key, ts, tie).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+                      ts: str = "transaction_timestamp", tie: str | Sequence[str] = "trans_num",
+                      width: int | str = "auto", target_rows: int = TARGET_ROWS) -> DataFrame:
+    """Add running sums (up to and including each row, in key order) named by ``measures``.
+
+    ``tie`` may list several columns that order rows sharing the same time.
+    """
+    ties = [tie] if isinstance(tie, str) else list(tie)
+    base = _chunked(df, key, ts, width, target_rows).withColumns({f"_m_{n}": c for n, c in measures.items()})
+    upto = _chunk_window(key, [ts, *ties]).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     inside = base.withColumns({f"_in_{n}": F.sum(f"_m_{n}").over(upto) for n in measures})
     totals = inside.groupBy(key, _CHUNK).agg(*[F.sum(f"_m_{n}").alias(f"_t_{n}") for n in measures])
     before = Window.partitionBy(key).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
@@ -72,14 +99,15 @@ def with_running_sums(df: DataFrame, key: str, measures: dict[str, Column],
 
 
 def with_session_start(df: DataFrame, key: str, gap_seconds: int, ts: str = "transaction_timestamp",
-                       tie: str = "trans_num", width: int = DAY_SECONDS,
-                       out: str = "session_start") -> DataFrame:
+                       tie: str = "trans_num", width: int | str = "auto",
+                       out: str = "session_start", target_rows: int = TARGET_ROWS) -> DataFrame:
     """Add the start time of each row's session: a new session begins at a key's first
     row and at every row more than ``gap_seconds`` after the previous one."""
-    prev = with_previous(df, key, [], ts, tie, width, prefix="_p_")
-    gap = F.col(_T) - F.unix_seconds(F.col(f"_p_{ts}"))
-    starts = prev.withColumn("_start", F.when(F.col(f"_p_{ts}").isNull() | (gap > gap_seconds), F.col(ts)))
-    upto = _chunk_window(key, ts, tie).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    prev = with_previous(df, key, [], ts, tie, width, prefix="_p_", target_rows=target_rows)
+    gap_us = F.col(_US) - F.unix_micros(F.col(f"_p_{ts}"))
+    starts = prev.withColumn("_start", F.when(F.col(f"_p_{ts}").isNull() | (gap_us > gap_seconds * 1_000_000),
+                                              F.col(ts)))
+    upto = _chunk_window(key, [ts, tie]).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     inside = starts.withColumn("_start_in", F.max("_start").over(upto))
     last = inside.groupBy(key, _CHUNK).agg(F.max("_start").alias("_chunk_start"))
     before = Window.partitionBy(key).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
@@ -89,30 +117,48 @@ def with_session_start(df: DataFrame, key: str, gap_seconds: int, ts: str = "tra
     return result.drop("_start", "_start_in", "_carry_start", f"_p_{ts}", f"_p_{tie}")
 
 
-def with_trailing_counts(df: DataFrame, key: str, spans: dict[str, int], amount_spans: dict[str, int],
-                         amount: str = "amt", ts: str = "transaction_timestamp",
-                         width: int = DAY_SECONDS) -> DataFrame:
-    """Count (and sum ``amount`` of) the key's other rows in ``[t - span, t]`` for each span.
+def trailing_counts(df: DataFrame, key: str, spans: dict[str, int], amount_spans: dict[str, int],
+                    amount: str = "amt", ts: str = "transaction_timestamp", tie: str = "trans_num",
+                    carry: Sequence[str] = (), width: int | str = "auto",
+                    target_rows: int = TARGET_ROWS) -> DataFrame:
+    """Per row ``(key, tie, *carry)``: how many other rows of the key fall in ``[t - span, t]``,
+    and the sum of their non-NULL ``amount`` for each amount span.  Rows at exactly ``t`` count.
 
-    Every row is also copied into the next chunk as context, so a range window
-    over ``(key, chunk)`` sees the previous chunk; spans must not exceed ``width``.
-    Rows at exactly ``t`` count, the row itself does not.
+    Each row adds its count and amount to a running sum over the key's
+    timeline and drops probes at ``t + 1 µs`` and ``t - span`` that only read
+    it (probes sort before real rows at equal times).  A window count is then
+    ``running(t + 1 µs) - running(t - span) - 1``.  Amounts are summed as
+    decimals so the differences are exact.  ``tie`` should identify a row.
     """
-    longest = max([*spans.values(), *amount_spans.values()])
-    if longest > width:
-        raise ValueError("spans longer than the chunk width need a wider chunk")
-    base = _chunked(df, ts, width).withColumn("_shift", F.explode(F.array(F.lit(0), F.lit(1))))
-    ctx = base.withColumn(_CHUNK, F.col(_CHUNK) + F.col("_shift"))
-    order = Window.partitionBy(key, _CHUNK).orderBy(_T)
-    amt = F.coalesce(F.col(amount), F.lit(0.0))
-    cols = {}
-    for name, span in spans.items():
-        cols[name] = (F.count(F.lit(1)).over(order.rangeBetween(-span, 0)) - 1).cast("bigint")
-    for name, span in amount_spans.items():
-        total = F.coalesce(F.sum(F.col(amount)).over(order.rangeBetween(-span, 0)), F.lit(0.0))
-        cols[name] = total - amt
-    return ctx.withColumns(cols).where(F.col("_shift") == 0).drop("_shift")
+    dec = "decimal(38,6)"
+    us = F.unix_micros(F.col(ts))
+    amt = F.coalesce(F.col(amount).cast(dec), F.lit(0).cast(dec))
+    offsets = [("end", 1)] + [(f"start_{n}", -s * 1_000_000) for n, s in {**spans, **amount_spans}.items()]
+    carried = [F.col(c).alias(f"_carry_{c}") for c in carry]
+    real = df.select(F.col(key), F.col(tie).alias("_origin"), us.alias("_t"), F.lit(1).alias("_kind"),
+                     F.lit("").alias("_probe"), F.lit(1).cast("long").alias("_c"), amt.alias("_a"),
+                     F.lit(0).cast(dec).alias("_own"))
+    probe = F.explode(F.array(*[F.struct(F.lit(n).alias("name"), F.lit(o).cast("long").alias("off"))
+                                for n, o in offsets])).alias("_p")
+    probe_rows = df.select(F.col(key), F.col(tie).alias("_origin"), us.alias("_t0"), amt.alias("_own"),
+                           *carried, probe) \
+        .select(key, "_origin", (F.col("_t0") + F.col("_p.off")).alias("_t"), F.lit(0).alias("_kind"),
+                F.col("_p.name").alias("_probe"), F.lit(0).cast("long").alias("_c"), F.lit(0).cast(dec).alias("_a"),
+                "_own", *[f"_carry_{c}" for c in carry])
+    timeline = probe_rows.unionByName(real, allowMissingColumns=True).withColumn("_ts", F.timestamp_micros("_t"))
+    run = with_running_sums(timeline, key, {"_rc": F.col("_c"), "_ra": F.col("_a")}, ts="_ts",
+                            tie=["_kind", "_origin", "_probe"], width=width, target_rows=target_rows)
+    pick = lambda name, col: F.max(F.when(F.col("_probe") == name, F.col(col)))
+    read = run.where(F.col("_kind") == 0).groupBy(key, "_origin").agg(
+        *[pick(n, "_rc").alias(f"_rc_{n}") for n, _ in offsets],
+        *[pick(n, "_ra").alias(f"_ra_{n}") for n, _ in offsets],
+        F.max("_own").alias("_own"), *[F.max(f"_carry_{c}").alias(c) for c in carry])
+    cols = [F.col(key), F.col("_origin").alias(tie), *[F.col(c) for c in carry]]
+    cols += [(F.col("_rc_end") - F.col(f"_rc_start_{n}") - 1).cast("bigint").alias(n) for n in spans]
+    cols += [(F.col("_ra_end") - F.col(f"_ra_start_{n}") - F.col("_own")).cast("double").alias(n)
+             for n in amount_spans]
+    return read.select(*cols)
 
 
 def drop_internal(df: DataFrame) -> DataFrame:
-    return df.drop(_T, _CHUNK)
+    return df.drop(_US, _CHUNK, _WIDTH)

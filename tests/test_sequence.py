@@ -48,6 +48,11 @@ def df(spark, rows):
     return spark.createDataFrame(rows, SCHEMA).repartition(5)
 
 
+def _naive(t):
+    """Collected timestamps come back naive in the (UTC) session zone."""
+    return t.astimezone(dt.timezone.utc).replace(tzinfo=None) if t.tzinfo else t
+
+
 def _by_card(rows):
     out = {}
     for r in sorted(rows, key=lambda r: (r[1], r[2], r[0])):
@@ -79,13 +84,15 @@ def test_sessions(df, rows, width):
         for i, r in enumerate(txns):
             if i == 0 or (r[2] - txns[i - 1][2]).total_seconds() > 1800:
                 start = r[2]
-            assert got[r[0]].replace(tzinfo=None) == start.astimezone(dt.timezone.utc).replace(tzinfo=None) \
-                or got[r[0]] == start
+            assert _naive(got[r[0]]) == _naive(start)
 
 
-def test_trailing_counts(df, rows):
-    got = {r.trans_num: (r.c1, r.c24, r.a24) for r in seq.with_trailing_counts(
-        df, "cc_num", {"c1": 3600, "c24": 86400}, {"a24": 86400}).select("trans_num", "c1", "c24", "a24").collect()}
+@pytest.mark.parametrize("width", [300, 86400, "auto"])
+def test_trailing_counts(df, rows, width):
+    out = seq.trailing_counts(df, "cc_num", {"c1": 3600, "c24": 86400}, {"a24": 86400},
+                              carry=["transaction_timestamp"], width=width, target_rows=8)
+    got = {r.trans_num: (r.c1, r.c24, r.a24, r.transaction_timestamp) for r in out.collect()}
+    assert len(got) == len(rows)
     for txns in _by_card(rows).values():
         for r in txns:
             others = [o for o in txns if o[0] != r[0] and o[2] <= r[2]]
@@ -94,11 +101,29 @@ def test_trailing_counts(df, rows):
             a24 = sum(o[3] or 0.0 for o in in24)
             assert got[r[0]][0] == c1 and got[r[0]][1] == len(in24)
             assert math.isclose(got[r[0]][2], a24, abs_tol=1e-6)
+            assert _naive(got[r[0]][3]) == _naive(r[2])
+
 
+def test_hot_key_gets_finer_chunks(df):
+    widths = {r.cc_num: r._seq_width for r in seq.chunk_widths(df, "cc_num", "transaction_timestamp",
+                                                                 target_rows=2).collect()}
+    assert widths[1] < min(w for k, w in widths.items() if k != 1)
+    assert all(w >= 1 and (w & (w - 1)) == 0 for w in widths.values())
 
-def test_spans_longer_than_chunk_are_refused(df):
-    with pytest.raises(ValueError):
-        seq.with_trailing_counts(df, "cc_num", {"c": 7200}, {}, width=3600)
+
+@pytest.mark.parametrize("target", [3, 50])
+def test_auto_width_sequences(df, rows, target):
+    prev = {r.trans_num: r.prev_trans_num for r in seq.with_previous(
+        df, "cc_num", [], width="auto", target_rows=target).select("trans_num", "prev_trans_num").collect()}
+    starts = {r.trans_num: r.session_start for r in seq.with_session_start(
+        df, "cc_num", 1800, width="auto", target_rows=target).select("trans_num", "session_start").collect()}
+    for txns in _by_card(rows).values():
+        start = None
+        for i, r in enumerate(txns):
+            assert prev[r[0]] == (txns[i - 1][0] if i else None)
+            if i == 0 or (r[2] - txns[i - 1][2]).total_seconds() > 1800:
+                start = r[2]
+            assert _naive(starts[r[0]]) == _naive(start)
 
 
 def test_new_merchant_flags(df, rows):
