@@ -125,6 +125,14 @@ def test_fraud_model_ranks_holdout(spark, sf_mid, tmp_path):
     reloaded = PipelineModel.load(str(tmp_path / "model"))
     scores = models.score(reloaded, enrich(load_feed(spark, sf_mid, "card_txns_test"), "2026-01-01"))
     assert scores.where((F.col("fraud_score") < 0) | (F.col("fraud_score") > 1)).count() == 0
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+    from ledgerlight.operators.dedup import dedup_transactions
+    latest = enrich(dedup_transactions(load_feed(spark, sf_mid, "card_txns_test")), "2026-01-01")
+    scored = models.score(reloaded, latest)
+    assert scored.count() == latest.count() == latest.select("trans_num").distinct().count()
+    labelled = scored.where(F.col("is_fraud").isNotNull()).withColumn("label", F.col("is_fraud").cast("double"))
+    auc = BinaryClassificationEvaluator(rawPredictionCol="fraud_score", labelCol="label").evaluate(labelled)
+    assert auc >= 0.80
 
 
 def test_risk_propagation_matches_plain_iteration(spark):
