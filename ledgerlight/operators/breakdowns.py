@@ -291,3 +291,58 @@ SPLIT_DRIFT_BY_CATEGORY_SQL = (
     "CASE WHEN count(*) FILTER (WHERE NOT tr) > 0 THEN sum(is_fraud) FILTER (WHERE NOT tr) / count(*) FILTER (WHERE NOT tr) END AS test_rate "
     "FROM (SELECT category, is_fraud, true AS tr FROM card_txns UNION ALL "
     "SELECT category, is_fraud, false AS tr FROM card_txns_test) GROUP BY 1)")
+
+
+def merchant_daily_anomalies(silver: DataFrame, baseline_days: int = 28) -> DataFrame:
+    """Merchant-days with fraud, against the merchant's trailing baseline.
+
+    Per merchant and UTC day with at least one fraud: the day's frauds and rows,
+    and the mean and (population) standard deviation of daily frauds over the
+    ``baseline_days`` days before it, days without rows counting as zero;
+    ``z`` is NULL when that deviation is 0.  Rows are folded to one per
+    merchant-day before the window, which then runs per merchant over its days.
+    """
+    daily = (silver.where(F.col("transaction_timestamp").isNotNull())
+             .withColumn("txn_date", utc_date("transaction_timestamp"))
+             .groupBy("merchant", "txn_date")
+             .agg(F.count(F.lit(1)).alias("rows"), _fraud_sum().alias("frauds")))
+    w = Window.partitionBy("merchant").orderBy(F.unix_date("txn_date")).rangeBetween(-baseline_days, -1)
+    n = float(baseline_days)
+    with_base = daily.select(
+        "merchant", "txn_date", "rows", "frauds",
+        (F.coalesce(F.sum("frauds").over(w), F.lit(0)) / n).alias("baseline_mean"),
+        (F.coalesce(F.sum(F.col("frauds") * F.col("frauds")).over(w), F.lit(0)) / n).alias("_sq"))
+    std = F.sqrt(F.greatest(F.col("_sq") - F.col("baseline_mean") * F.col("baseline_mean"), F.lit(0.0)))
+    out = with_base.withColumn("baseline_std", std).drop("_sq")
+    z = F.when(F.col("baseline_std") > 0, (F.col("frauds") - F.col("baseline_mean")) / F.col("baseline_std"))
+    return out.withColumn("z", z).where(F.col("frauds") > 0)
+
+
+def fraud_signature_breakdown(silver: DataFrame, small_amount: float = 10.0) -> DataFrame:
+    """Fraud rate by night flag, online category, distance band and small amount.
+
+    These are the traits a compromised card tends to show together: night-time,
+    online, far from home, and a small first charge.
+    """
+    online = F.coalesce(normalized_category().endswith("_web"), F.lit(False))
+    small = F.coalesce(F.col("amt") < small_amount, F.lit(False))
+    src = silver.withColumns({"is_online": online, "distance_bucket": distance_bucket(),
+                              "is_small_amount": small})
+    return fraud_rate_by(src, ["is_night_transaction", "is_online", "distance_bucket", "is_small_amount"])
+
+
+MERCHANT_DAILY_ANOMALIES_SQL = with_silver(
+    "SELECT merchant, txn_date, rows, frauds, baseline_mean, baseline_std, "
+    "CASE WHEN baseline_std > 0 THEN (frauds - baseline_mean) / baseline_std END AS z FROM ("
+    "SELECT *, sqrt(greatest(sq - baseline_mean * baseline_mean, 0.0)) AS baseline_std FROM ("
+    "SELECT merchant, txn_date, rows, frauds, coalesce(sum(frauds) OVER w, 0) / 28.0 AS baseline_mean, "
+    "coalesce(sum(frauds * frauds) OVER w, 0) / 28.0 AS sq FROM ("
+    "SELECT merchant, CAST(ts AS DATE) AS txn_date, count(*)::BIGINT AS rows, "
+    "coalesce(sum(is_fraud), 0)::BIGINT AS frauds FROM silver WHERE ts IS NOT NULL GROUP BY 1, 2) "
+    "WINDOW w AS (PARTITION BY merchant ORDER BY txn_date "
+    "RANGE BETWEEN INTERVAL 28 DAY PRECEDING AND INTERVAL 1 DAY PRECEDING))) WHERE frauds > 0")
+FRAUD_SIGNATURE_BREAKDOWN_SQL = fraud_rate_sql(
+    ["is_night_transaction", "is_online", "distance_bucket", "is_small_amount"],
+    {"is_online": "coalesce(ends_with(nullif(lower(regexp_replace(category, '^\\s+|\\s+$', '', 'g')), ''), '_web'), false)",
+     "distance_bucket": DISTANCE_BUCKET_SQL,
+     "is_small_amount": "coalesce(amt < 10.0, false)"})

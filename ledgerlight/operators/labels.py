@@ -170,3 +170,31 @@ def _chargeback_lag_sql() -> str:
 
 
 CHARGEBACK_LAG_BY_CATEGORY_SQL = _chargeback_lag_sql()
+
+
+def report_channel_summary(reports: DataFrame, *feeds: DataFrame) -> DataFrame:
+    """Per reporting channel (NULL its own): volume, outcome mix, and how many reports
+    name a transaction found in a feed."""
+    known = feeds[0].select("trans_num")
+    for f in feeds[1:]:
+        known = known.unionByName(f.select("trans_num"))
+    matched = reports.join(known.distinct().withColumn("_known", F.lit(True)), "trans_num", "left")
+    agg = matched.groupBy("channel").agg(
+        F.count(F.lit(1)).alias("reports"),
+        F.count(F.when(F.col("label") == 1, 1)).alias("confirmed"),
+        F.count(F.when(F.col("label") == 0, 1)).alias("cleared"),
+        F.count(F.when(F.col("label").isNull(), 1)).alias("unlabelled"),
+        F.count(F.when(F.col("_known"), 1)).alias("matched_reports"),
+    )
+    share = F.when(F.col("confirmed") + F.col("cleared") > 0,
+                   F.col("confirmed") / (F.col("confirmed") + F.col("cleared")))
+    return agg.withColumn("confirmed_share", share)
+
+
+REPORT_CHANNEL_SUMMARY_SQL = (
+    "SELECT channel, count(*)::BIGINT AS reports, count(*) FILTER (WHERE label = 1)::BIGINT AS confirmed, "
+    "count(*) FILTER (WHERE label = 0)::BIGINT AS cleared, count(*) FILTER (WHERE label IS NULL)::BIGINT AS unlabelled, "
+    "count(*) FILTER (WHERE trans_num IN (SELECT trans_num FROM card_txns UNION SELECT trans_num FROM card_txns_test))::BIGINT "
+    "AS matched_reports, CASE WHEN count(*) FILTER (WHERE label IN (0, 1)) > 0 THEN "
+    "count(*) FILTER (WHERE label = 1) / count(*) FILTER (WHERE label IN (0, 1)) END AS confirmed_share "
+    "FROM fraud_reports GROUP BY 1")

@@ -261,3 +261,17 @@ def orphan_fraud_reports(spark, data_dir):
 
 def chargeback_lag_by_category(spark, data_dir):
     return labels.chargeback_lag_by_category(dedup_silver_of(spark, data_dir), load_reports(spark, data_dir))
+
+
+# Further reports.
+def merchant_daily_anomalies(spark, data_dir):
+    return bd.merchant_daily_anomalies(silver_of(spark, data_dir))
+
+
+def fraud_signature_breakdown(spark, data_dir):
+    return bd.fraud_signature_breakdown(silver_of(spark, data_dir))
+
+
+def report_channel_summary(spark, data_dir):
+    return labels.report_channel_summary(load_reports(spark, data_dir), load_feed(spark, data_dir, TRAIN_FEED),
+                                         load_feed(spark, data_dir, HOLDOUT_FEED))

@@ -64,6 +64,9 @@ CASES = {
     "label_disagreement": labels.LABEL_DISAGREEMENT_SQL,
     "orphan_fraud_reports": labels.ORPHAN_FRAUD_REPORTS_SQL,
     "chargeback_lag_by_category": labels.CHARGEBACK_LAG_BY_CATEGORY_SQL,
+    "merchant_daily_anomalies": breakdowns.MERCHANT_DAILY_ANOMALIES_SQL,
+    "fraud_signature_breakdown": breakdowns.FRAUD_SIGNATURE_BREAKDOWN_SQL,
+    "report_channel_summary": labels.REPORT_CHANNEL_SUMMARY_SQL,
 }
 
 RUN_CASES = {
