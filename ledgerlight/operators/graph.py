@@ -1,7 +1,7 @@
 """Card-merchant graph jobs: fraud-ring components and risk propagation.
 
 Both iterate joins and grouped aggregates over the edge list until a fixed
-point.  The driver only loops over rounds and reads one number per round (how
+point.  Spark's driver program only loops over rounds and reads one number per round (how
 many labels changed, or the largest score change); all data stays in Spark.
 Each round's result is checkpointed to the session's checkpoint folder so the
 lineage, and the work to recover a lost executor, stays one round deep.
