@@ -41,9 +41,9 @@ def fraud_ring_components(feed: DataFrame, max_rounds: int = 100) -> DataFrame:
         new = _cut(label.join(card_min, "cc_num", "left").select(
             "cc_num", F.least("component_id", F.coalesce("c_label", "component_id")).alias("component_id"),
             (F.col("c_label") < F.col("component_id")).alias("_changed")))
-        changed = new.where("_changed").limit(1).count()
+        settled = new.where("_changed").isEmpty()
         label = new.drop("_changed")
-        if changed == 0:
+        if settled:
             break
     else:
         raise RuntimeError(f"components did not settle in {max_rounds} rounds")

@@ -66,7 +66,7 @@ def label_table(spark: SparkSession, data_dir: str) -> DataFrame:
     root = run_folder(spark, "labels")
     feed, reports = load_feed(spark, data_dir), load_reports(spark, data_dir)
     base = join_path(root, "v0")
-    no_reports = reports.limit(0)
+    no_reports = reports.where(F.lit(False))
     parquet_overwrite(labels.label_merge(feed, no_reports), base)
     first = join_path(root, "v1")
     parquet_overwrite(labels.upsert_labels(parquet_scan(spark, base), reports), first)
