@@ -139,3 +139,12 @@ def test_extra_columns_pass_through(spark):
     assert out.columns[len(df.columns):] == ["transaction_timestamp", "transaction_hour", "customer_age",
                                              "is_night_transaction", "distance_customer_merchant"]
     assert out.count() == df.count()
+
+
+def test_marts_do_not_depend_on_partitioning(spark, odd_dir):
+    from ledgerlight.operators.marts import stacked_marts
+    from ledgerlight.sources.tables import load_feed
+    silver = enrich(load_feed(spark, odd_dir), "2026-01-01")
+    norm = lambda df: sorted((tuple(round(v, 9) if isinstance(v, float) else v for v in r)
+                              for r in df.collect()), key=repr)
+    assert norm(stacked_marts(silver.repartition(1))) == norm(stacked_marts(silver.repartition(13, "cc_num")))
