@@ -102,19 +102,37 @@ def with_session_start(df: DataFrame, key: str, gap_seconds: int, ts: str = "tra
                        tie: str = "trans_num", width: int | str = "auto",
                        out: str = "session_start", target_rows: int = TARGET_ROWS) -> DataFrame:
     """Add the start time of each row's session: a new session begins at a key's first
-    row and at every row more than ``gap_seconds`` after the previous one."""
-    prev = with_previous(df, key, [], ts, tie, width, prefix="_p_", target_rows=target_rows)
-    gap_us = F.col(_US) - F.unix_micros(F.col(f"_p_{ts}"))
-    starts = prev.withColumn("_start", F.when(F.col(f"_p_{ts}").isNull() | (gap_us > gap_seconds * 1_000_000),
-                                              F.col(ts)))
-    upto = _chunk_window(key, [ts, tie]).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    inside = starts.withColumn("_start_in", F.max("_start").over(upto))
-    last = inside.groupBy(key, _CHUNK).agg(F.max("_start").alias("_chunk_start"))
-    before = Window.partitionBy(key).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
-    carried = last.select(key, _CHUNK, F.max("_chunk_start").over(before).alias("_carry_start"))
-    joined = inside.join(carried, [key, _CHUNK], "left")
-    result = joined.withColumn(out, F.coalesce(F.col("_start_in"), F.col("_carry_start")))
-    return result.drop("_start", "_start_in", "_carry_start", f"_p_{ts}", f"_p_{tie}")
+    row and at every row more than ``gap_seconds`` after the previous one.
+
+    One chunk summary carries both what a chunk's first row needs (the previous
+    chunk's last time) and what its rows need when no session starts before
+    them in the chunk (the latest start in earlier chunks).
+    """
+    gap_us = gap_seconds * 1_000_000
+    base = _chunked(df, key, ts, width, target_rows)
+    w = _chunk_window(key, [ts, tie])
+    inside = base.withColumn("_prev_us", F.lag(F.col(_US)).over(w))
+    # Starts decided inside the chunk: every row but the first knows its predecessor.
+    inside = inside.withColumn("_istart", F.when(F.col(_US) - F.col("_prev_us") > gap_us, F.col(ts)))
+    summary = inside.groupBy(key, _CHUNK).agg(
+        F.min(_US).alias("_first_us"), F.max(_US).alias("_last_us"), F.min(ts).alias("_first_ts"),
+        F.max("_istart").alias("_last_istart"))
+    per_key = Window.partitionBy(key).orderBy(_CHUNK)
+    carry_last = F.lag("_last_us").over(per_key)
+    chained = summary.withColumn("_carry_last_us", carry_last)
+    first_starts = F.col("_carry_last_us").isNull() | (F.col("_first_us") - F.col("_carry_last_us") > gap_us)
+    chained = chained.withColumn(
+        "_chunk_start", F.coalesce(F.col("_last_istart"), F.when(first_starts, F.col("_first_ts"))))
+    chained = chained.withColumn(
+        "_carry_start", F.max("_chunk_start").over(per_key.rowsBetween(Window.unboundedPreceding, -1)))
+    joined = inside.join(chained.select(key, _CHUNK, "_carry_last_us", "_carry_start"), [key, _CHUNK], "left")
+    is_start = F.when(F.col("_prev_us").isNull(),
+                      F.col("_carry_last_us").isNull() | (F.col(_US) - F.col("_carry_last_us") > gap_us)) \
+        .otherwise(F.col(_US) - F.col("_prev_us") > gap_us)
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    starts = joined.withColumn("_start", F.when(is_start, F.col(ts)))
+    result = starts.withColumn(out, F.coalesce(F.max("_start").over(upto), F.col("_carry_start")))
+    return result.drop("_prev_us", "_istart", "_carry_last_us", "_carry_start", "_start")
 
 
 def trailing_counts(df: DataFrame, key: str, spans: dict[str, int], amount_spans: dict[str, int],
