@@ -50,21 +50,31 @@ def _is_local(spark: SparkSession) -> bool:
     return str(master).startswith("local")
 
 
+def _context_checkpoint_dir(spark: SparkSession) -> str | None:
+    try:
+        return spark.sparkContext.getCheckpointDir()
+    except Exception:  # Spark Connect sessions have no SparkContext
+        return None
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    Reads ``spark.checkpoint.dir`` from the session.  A local session without
-    it gets a fresh temporary folder, which is then set on the session; a
-    cluster session without it is an error, because a machine-local folder is
-    not visible to other executors.
+    Reads ``spark.checkpoint.dir`` from the session (or the checkpoint folder
+    already set on its SparkContext).  Only a local session with neither gets
+    a fresh temporary folder of its own; a cluster session without one is an
+    error, because a machine-local folder is not visible to other executors.
     """
-    root = spark.conf.get(CHECKPOINT_DIR_KEY, None)
+    root = spark.conf.get(CHECKPOINT_DIR_KEY, None) or _context_checkpoint_dir(spark)
     if not root:
         if not _is_local(spark):
             raise RuntimeError(
                 f"{CHECKPOINT_DIR_KEY} is not set; point it at a folder every executor can reach")
         root = tempfile.mkdtemp(prefix="ledgerlight-")
-        spark.conf.set(CHECKPOINT_DIR_KEY, root)
+        try:
+            spark.conf.set(CHECKPOINT_DIR_KEY, root)
+        except Exception:
+            pass
     try:
         sc = spark.sparkContext
         if sc.getCheckpointDir() is None:
