@@ -8,7 +8,7 @@ planned by Spark in two aggregation levels keyed by (merchant, value) first.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -66,3 +66,41 @@ def _merchant_profile_sql() -> str:
 
 
 MERCHANT_PROFILE_SQL = _merchant_profile_sql()
+
+
+def card_merchant_affinity(silver: DataFrame, top: int = 3) -> DataFrame:
+    """How concentrated each card's activity is on its favourite merchants.
+
+    Per card: transactions, distinct merchants, the merchant it used most
+    (ties to the smaller name), that merchant's share of the card's
+    transactions, and the share of its ``top`` most used merchants.  Rows are
+    first folded to one per (card, merchant); the ranking window then runs
+    per card over its merchants only.
+    """
+    pairs = silver.groupBy("cc_num", "merchant").agg(F.count(F.lit(1)).alias("_n"))
+    w = Window.partitionBy("cc_num").orderBy(F.col("_n").desc(), F.col("merchant").asc_nulls_last())
+    ranked = pairs.withColumn("_rank", F.row_number().over(w))
+    agg = ranked.groupBy("cc_num").agg(
+        F.sum("_n").alias("txn_count"),
+        F.count("merchant").alias("distinct_merchants"),
+        F.max(F.when(F.col("_rank") == 1, F.col("merchant"))).alias("top_merchant"),
+        F.sum(F.when(F.col("_rank") == 1, F.col("_n"))).alias("_top1"),
+        F.sum(F.when(F.col("_rank") <= top, F.col("_n"))).alias("_topk"),
+    )
+    return agg.select("cc_num", F.col("txn_count").cast("bigint"), "distinct_merchants", "top_merchant",
+                      (F.col("_top1") / F.col("txn_count")).alias("top_merchant_share"),
+                      (F.col("_topk") / F.col("txn_count")).alias("top3_share"))
+
+
+def _card_merchant_affinity_sql() -> str:
+    from ledgerlight.operators.cards import _dedup_silver
+    return _dedup_silver(
+        "SELECT cc_num, sum(n)::BIGINT AS txn_count, count(merchant)::BIGINT AS distinct_merchants, "
+        "max(CASE WHEN rk = 1 THEN merchant END) AS top_merchant, "
+        "sum(CASE WHEN rk = 1 THEN n END) / sum(n) AS top_merchant_share, "
+        "sum(CASE WHEN rk <= 3 THEN n END) / sum(n) AS top3_share FROM ("
+        "SELECT *, row_number() OVER (PARTITION BY cc_num ORDER BY n DESC, merchant ASC NULLS LAST) AS rk FROM ("
+        "SELECT cc_num, merchant, count(*) AS n FROM silver GROUP BY 1, 2)) GROUP BY 1")
+
+
+CARD_MERCHANT_AFFINITY_SQL = _card_merchant_affinity_sql()

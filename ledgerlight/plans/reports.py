@@ -275,3 +275,7 @@ def fraud_signature_breakdown(spark, data_dir):
 def report_channel_summary(spark, data_dir):
     return labels.report_channel_summary(load_reports(spark, data_dir), load_feed(spark, data_dir, TRAIN_FEED),
                                          load_feed(spark, data_dir, HOLDOUT_FEED))
+
+
+def card_merchant_affinity(spark, data_dir):
+    return merchants.card_merchant_affinity(dedup_silver_of(spark, data_dir))

@@ -67,6 +67,7 @@ CASES = {
     "merchant_daily_anomalies": breakdowns.MERCHANT_DAILY_ANOMALIES_SQL,
     "fraud_signature_breakdown": breakdowns.FRAUD_SIGNATURE_BREAKDOWN_SQL,
     "report_channel_summary": labels.REPORT_CHANNEL_SUMMARY_SQL,
+    "card_merchant_affinity": merchants.CARD_MERCHANT_AFFINITY_SQL,
 }
 
 RUN_CASES = {
