@@ -57,7 +57,7 @@ def late_arrival_report(silver: DataFrame, late_after_seconds: int = 86400) -> D
 
 
 # Validation checks, named as they appear in ``reasons`` (alphabetical order).
-def _checks() -> list[tuple[str, Column]]:
+def _validation_rules() -> list[tuple[str, Column]]:
     def bad_lat(c: str) -> Column:
         return F.col(c).isNull() | (F.col(c) < -90) | (F.col(c) > 90)
 
@@ -76,7 +76,7 @@ def _checks() -> list[tuple[str, Column]]:
 
 def with_validation(silver: DataFrame) -> DataFrame:
     """Append ``reasons`` (sorted failed checks) and ``valid`` (no failed check); nothing is corrected."""
-    reasons = F.array_sort(F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in _checks()])))
+    reasons = F.array_sort(F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in _validation_rules()])))
     return silver.withColumn("reasons", reasons).withColumn("valid", F.size("reasons") == 0)
 
 
