@@ -104,3 +104,36 @@ def _card_merchant_affinity_sql() -> str:
 
 
 CARD_MERCHANT_AFFINITY_SQL = _card_merchant_affinity_sql()
+
+
+def card_affinity_shift(train: DataFrame, holdout: DataFrame) -> DataFrame:
+    """Per card in either feed: top-merchant share and distinct merchants in each feed,
+    and the change of that share from training to holdout (NULL if either is absent)."""
+    a = card_merchant_affinity(train).select(
+        "cc_num", F.col("distinct_merchants").alias("train_merchants"),
+        F.col("top_merchant_share").alias("train_top_share"))
+    b = card_merchant_affinity(holdout).select(
+        "cc_num", F.col("distinct_merchants").alias("test_merchants"),
+        F.col("top_merchant_share").alias("test_top_share"))
+    both = a.join(b, "cc_num", "full")
+    return both.withColumn("top_share_change", F.col("test_top_share") - F.col("train_top_share"))
+
+
+def _card_affinity_shift_sql() -> str:
+    from ledgerlight.operators.cards import _dedup_sql
+    from ledgerlight.oracle import silver_cte
+
+    def affinity(table: str) -> str:
+        return (f"SELECT cc_num, count(merchant)::BIGINT AS m, sum(CASE WHEN rk = 1 THEN n END) / sum(n) AS s FROM ("
+                "SELECT *, row_number() OVER (PARTITION BY cc_num ORDER BY n DESC, merchant ASC NULLS LAST) AS rk "
+                f"FROM (SELECT cc_num, merchant, count(*) AS n FROM {table} GROUP BY 1, 2)) GROUP BY 1")
+
+    return (f"WITH d1 AS ({_dedup_sql('card_txns')}), d2 AS ({_dedup_sql('card_txns_test')}), "
+            f"s1 AS ({silver_cte('d1')}), s2 AS ({silver_cte('d2')}), "
+            f"a AS ({affinity('s1')}), b AS ({affinity('s2')}) "
+            "SELECT coalesce(a.cc_num, b.cc_num) AS cc_num, a.m AS train_merchants, a.s AS train_top_share, "
+            "b.m AS test_merchants, b.s AS test_top_share, b.s - a.s AS top_share_change "
+            "FROM a FULL OUTER JOIN b ON a.cc_num = b.cc_num")
+
+
+CARD_AFFINITY_SHIFT_SQL = _card_affinity_shift_sql()

@@ -279,3 +279,8 @@ def report_channel_summary(spark, data_dir):
 
 def card_merchant_affinity(spark, data_dir):
     return merchants.card_merchant_affinity(dedup_silver_of(spark, data_dir))
+
+
+def card_affinity_shift(spark, data_dir):
+    return merchants.card_affinity_shift(dedup_silver_of(spark, data_dir, TRAIN_FEED),
+                                         dedup_silver_of(spark, data_dir, HOLDOUT_FEED))

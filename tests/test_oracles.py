@@ -68,6 +68,7 @@ CASES = {
     "fraud_signature_breakdown": breakdowns.FRAUD_SIGNATURE_BREAKDOWN_SQL,
     "report_channel_summary": labels.REPORT_CHANNEL_SUMMARY_SQL,
     "card_merchant_affinity": merchants.CARD_MERCHANT_AFFINITY_SQL,
+    "card_affinity_shift": merchants.CARD_AFFINITY_SHIFT_SQL,
 }
 
 RUN_CASES = {
