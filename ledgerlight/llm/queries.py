@@ -2,21 +2,59 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlight.llm import decontamination, exact_dedup, license_scan, simhash, url_filter
+from ledgerlight.llm import bpe, decontamination, exact_dedup, language, license_scan, quality, simhash, token_file, url_filter
 from ledgerlight.llm.text import ascii_lower
+from ledgerlight.session import run_folder
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def tokenizer_file(name: str) -> str:
+    """The path of a vocabulary file in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def _joined_sha256(parts: Column) -> Column:
     return F.sha2(F.array_join(parts, ","), 256)
 
 
+def byte_bpe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of each document's token ids and of the text that they decode to."""
+    tokenizer = tokenizer_file("byte_bpe_50k.json")
+    decoded = bpe.decode(bpe.encode(_table(spark, data_dir, "documents"), tokenizer), tokenizer)
+    return decoded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        _joined_sha256(F.col("ids").cast("array<string>")).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def _remainder(divisor: int) -> Column:
+    """The fold of a document: the CRC-32 of its key as text, modulo ``divisor``."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % divisor
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document by a model that never saw a fifth of the labels."""
+    docs, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
+    model = quality.fit_quality(docs, labels.where(_remainder(5) != 0))
+    return quality.score_quality(docs, model).select(
+        "doc_id", (_remainder(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document by a model that never saw a third of them."""
+    docs = _table(spark, data_dir, "documents")
+    model = language.fit_languages(docs.where(_remainder(3) != 1).select("doc_id", "text", "lang"))
+    return language.identify_languages(docs, model).select(
+        "doc_id", (_remainder(3) == 1).alias("held_out"), F.col("language").alias("lang_pred"), "score", "rejected")
+
+
 def licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """License detections per document: base phrases, all labels, and how sure the surest is."""
     found = license_scan.license_detections(_table(spark, data_dir, "documents"))
@@ -53,3 +91,12 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page's host, path, fitting rule and verdict."""
     return url_filter.judge_urls(_table(spark, data_dir, "pages"))
+
+
+def token_file_contents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place, length and checksum as read back from the token files written for the corpus."""
+    path = run_folder(spark, "token-ids")
+    token_file.write_token_file(_table(spark, data_dir, "documents"), path, tokenizer_file("word_bpe_49k.json"), end_id=2)
+    return token_file.read_token_file(spark, path).select(
+        "doc_id", "start", (F.octet_length("ids") / token_file.ID_BYTES).cast("long").alias("n_tokens"),
+        F.crc32("ids").alias("ids_crc32"))
