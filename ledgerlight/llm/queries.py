@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlight.llm import bpe, decontamination, exact_dedup, language, license_scan, quality, simhash, token_file, url_filter
+from ledgerlight.llm import bpe, decontamination, exact_dedup, language, license_scan, quality, repeats, simhash, token_file, url_filter
 from ledgerlight.llm.text import ascii_lower
 from ledgerlight.session import run_folder
 
@@ -76,6 +76,14 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.size("spans") > 0).alias("contaminated"))
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats strings of 400 bytes found elsewhere, and a digest of what is left."""
+    found = repeats.remove_repeats(_table(spark, data_dir, "documents"), length=400)
+    return found.select(
+        "doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """SimHash fingerprints over four words and groups linked at four or fewer differing bits."""
     return simhash.near_duplicates(_table(spark, data_dir, "documents"), shingle=4, max_distance=4)
