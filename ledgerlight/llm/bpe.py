@@ -1,6 +1,6 @@
 """Byte-pair encoding and decoding with an index of pair occurrences.
 
-The distinct words of a batch are encoded together.  An index maps every pair
+The new words of a batch are encoded together.  An index maps every pair
 that the vocabulary can merge to all its positions in these words.  Merges are
 then applied rank by rank, lowest first: all positions of a pair at once, each
 merge filing the two pairs that it creates under their own ranks.  As words
@@ -14,6 +14,7 @@ from __future__ import annotations
 import json
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 from heapq import heapify, heappop, heappush
 
 import numpy as np
@@ -22,12 +23,11 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlight.llm.text import keyed_texts, pieces
+from ledgerlight.llm.text import WordMemory, keyed_texts, pieces
 
 # How byte-level vocabularies split text: contractions, then runs of letters, digits, other
 # characters (each with one space before it), and white space.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
-REMEMBERED_WORDS = 400_000
 
 
 def byte_characters() -> list[str]:
@@ -91,13 +91,18 @@ class Vocabulary:
 
 
 class Encoder:
-    """Encodes texts, remembering words as packed 32-bit ids."""
+    """Encodes texts into packed 32-bit ids."""
 
     def __init__(self, vocabulary: Vocabulary):
-        self.vocabulary, self.known = vocabulary, {}
+        self.vocabulary, self.memory = vocabulary, WordMemory(self._pack)
         self.words = regex.compile(WORDS)
         self.special = regex.compile("(" + "|".join(map(regex.escape, vocabulary.special)) + ")") if vocabulary.special else None
 
+    def _pack(self, words: list[str]) -> list[bytes]:
+        special = self.vocabulary.special
+        return [np.array([special[w]] if w in special else ids, "<u4").tobytes()
+                for w, ids in zip(words, self.vocabulary.encode_words(words))]
+
     def _split(self, text: str) -> list[str]:
         special = self.vocabulary.special
         if self.special is None or not any(s in text for s in special):
@@ -109,13 +114,14 @@ class Encoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         split = [self._split(t) for t in texts]
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known = {}
-        new = list({w for words in split for w in words if w not in self.known})
-        special = self.vocabulary.special
-        for word, ids in zip(new, self.vocabulary.encode_words(new)):
-            self.known[word] = np.array([special[word]] if word in special else ids, "<u4").tobytes()
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+        known = self.memory.known(split)
+        return [b"".join(map(known.__getitem__, words)) for words in split]
+
+
+@lru_cache(maxsize=1)
+def _encoder(spec: str) -> Encoder:
+    """One encoder for all tasks of a Python worker, so that it keeps the words it knows."""
+    return Encoder(Vocabulary(spec))
 
 
 def _lists(packed: list[bytes]) -> pa.Array:
@@ -133,7 +139,7 @@ def encode(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: st
         spec = file.read()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(Vocabulary(spec))
+        encoder = _encoder(spec)
         for batch in pieces(batches):
             packed = encoder.encode([t or "" for t in batch.column("text").to_pylist()])
             yield pa.RecordBatch.from_arrays([batch.column("id"), _lists(packed)], names=["id", "ids"])
@@ -152,7 +158,7 @@ def decode(encoded: DataFrame, tokenizer: str, id_col: str = "doc_id", ids_col:
         spec = file.read()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = Vocabulary(spec).bytes_of
+        known = _encoder(spec).vocabulary.bytes_of
         table = [known.get(i, b"") for i in range(max(known) + 1)]
         for batch in pieces(batches, "ids"):
             texts = []

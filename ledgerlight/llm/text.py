@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import string
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 # Everything that is neither an ASCII letter or digit nor outside ASCII separates words.
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 2 << 20
+REMEMBERED_WORDS = 250_000
+WORDS_AT_ONCE = 4000
 
 
 def ascii_lower(text: Column) -> Column:
@@ -48,3 +50,29 @@ def pieces(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[
                 yield from (part.slice(i, 1) for i in range(part.num_rows))
             else:
                 yield part
+
+
+class WordMemory:
+    """What ``encode`` makes of words, each computed once while the word stays in use.
+
+    Holds two generations of ``REMEMBERED_WORDS`` each.  When the young one is
+    full, the old one is dropped, and words that come up again return from it.
+    """
+
+    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]]):
+        self.encode, self.young, self.old = encode, {}, {}
+
+    def known(self, texts: list[list[str]]) -> dict[str, bytes]:
+        """A mapping that holds every word of ``texts``."""
+        if len(self.young) > REMEMBERED_WORDS:
+            self.old, self.young = self.young, {}
+        missing = []
+        for word in set().union(*texts) - self.young.keys():
+            if (found := self.old.get(word)) is None:
+                missing.append(word)
+            else:
+                self.young[word] = found
+        for start in range(0, len(missing), WORDS_AT_ONCE):
+            part = missing[start:start + WORDS_AT_ONCE]
+            self.young.update(zip(part, self.encode(part)))
+        return self.young

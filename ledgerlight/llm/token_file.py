@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,11 +23,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlight.llm.text import keyed_texts, pieces
+from ledgerlight.llm.text import WordMemory, keyed_texts, pieces
 
 BLOCK_IDS = 1 << 16
 ID_BYTES = 4
-REMEMBERED_WORDS = 400_000
 
 
 def pack_block(ids: np.ndarray) -> list[bytes]:
@@ -49,19 +49,25 @@ class WordEncoder:
     def __init__(self, spec: str):
         from tokenizers import Tokenizer
 
-        self.tokenizer, self.known = Tokenizer.from_str(spec), {}
+        self.tokenizer, self.memory = Tokenizer.from_str(spec), WordMemory(self._pack)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.split = re.compile(r"[\S\x1c-\x1f]+").findall  # these four controls are no white space to Unicode
 
+    def _pack(self, words: list[str]) -> list[bytes]:
+        return [np.array(found.ids, "<u4").tobytes()
+                for found in self.tokenizer.encode_batch(words, add_special_tokens=False)]
+
     def encode(self, texts: list[str]) -> list[bytes]:
-        words = [self.split(t) for t in texts]
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known = {}
-        new = list({w for text in words for w in text if w not in self.known})
-        for word, found in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, "<u4").tobytes()
-        return [b"".join(map(self.known.__getitem__, text)) for text in words]
+        split = [self.split(t) for t in texts]
+        known = self.memory.known(split)
+        return [b"".join(map(known.__getitem__, words)) for words in split]
+
+
+@lru_cache(maxsize=1)
+def _encoder(spec: str) -> WordEncoder:
+    """One encoder for all tasks of a Python worker, so that it keeps the words it knows."""
+    return WordEncoder(spec)
 
 
 def write_token_file(docs: DataFrame, path: str, tokenizer: str, end_id: int, id_col: str = "doc_id",
@@ -76,7 +82,7 @@ def write_token_file(docs: DataFrame, path: str, tokenizer: str, end_id: int, id
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, chunk = WordEncoder(spec), TaskContext.get().partitionId(), 0
+        encoder, part, chunk = _encoder(spec), TaskContext.get().partitionId(), 0
         keys, lengths, ids, held = [], [], [], 0
 
         def close() -> pa.RecordBatch:
