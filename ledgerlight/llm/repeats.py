@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from ledgerlight.llm.suffix_array import suffix_array
 from ledgerlight.llm.text import keyed_texts, pieces
-from ledgerlight.operators.components import cut_lineage
+from ledgerlight.session import run_folder
 
 GRAM = 32
 WORD = 8
@@ -222,6 +222,13 @@ def _strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=["id", "n_bytes", "spans", "kept"])
 
 
+def _stored(df: DataFrame) -> DataFrame:
+    """``df`` written once to the checkpoint folder as a table, which takes far less room than a checkpoint."""
+    path = run_folder(df.sparkSession, "repeats")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _same_text(left: str, right: str) -> Column:
     return F.col(f"{left}.id").eqNullSafe(F.col(f"{right}.id")) & (F.col(f"{left}.print") == F.col(f"{right}.print"))
 
@@ -240,9 +247,11 @@ def remove_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", t
     texts = keyed_texts(docs, id_col, text_col).select("id", F.coalesce("text", F.lit("")).alias("text"))
     texts = texts.withColumn("print", F.xxhash64("text"))
     kind = texts.schema["id"].dataType.simpleString()
-    cut = cut_lineage(texts.mapInArrow(
+    cut = _stored(texts.mapInArrow(
         _cut(length), f"id {kind}, print long, at long, first long, last long, anchor long, stretch binary"))
-    kinds = cut_lineage(cut.groupBy("anchor", "stretch").agg(
+    # Most anchors occur once; nothing around them repeats.
+    shared = _stored(cut.join(cut.groupBy("anchor").count().where("count > 1"), "anchor", "left_semi"))
+    kinds = _stored(shared.groupBy("anchor", "stretch").agg(
         F.count(F.lit(1)).alias("n"), F.min(F.struct("print", "id", "at", "first", "last")).alias("one")))
     repeated = kinds.where("n > 1").select("stretch", F.lit(0).alias("low"), (F.col("one.last") - F.col("one.first")).cast("int").alias("high"))
 
@@ -255,8 +264,8 @@ def remove_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", t
     partial = slices.repartition("core").sortWithinPartitions("core").mapInArrow(
         _match(length), "stretch binary, low int, high int")
 
-    hits = cut_lineage(repeated.unionByName(partial).distinct())
-    spans = cut.join(hits, "stretch").groupBy("id", "print").agg(F.collect_set(F.struct(
+    hits = repeated.unionByName(partial)
+    spans = shared.join(hits, "stretch").groupBy("id", "print").agg(F.collect_set(F.struct(
         (F.col("first") + F.col("low")).alias("start"), (F.col("first") + F.col("high") + length).alias("end"))).alias("found"))
     return texts.alias("t").join(spans.alias("s"), _same_text("t", "s"), "left").select("t.id", "t.text", "found").mapInArrow(
         _strip, f"id {kind}, n_bytes long, spans array<struct<start: long, end: long>>, kept binary").withColumnRenamed("id", id_col)
