@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlight.operators.components import cut_lineage
 from ledgerlight.functions.features import age_group, distance_bucket, utc_date, utc_weekday
 from ledgerlight.operators.marts import FRAUDS, RATE, TOTAL, fraud_rate_by
 from ledgerlight.oracle import AGE_GROUP_SQL, DISTANCE_BUCKET_SQL, fraud_rate_sql, with_silver
@@ -150,13 +151,18 @@ def fraud_state_month_pivot(silver: DataFrame, year: int = 2025, months: range =
 def competition_rank(df: DataFrame, value: str, rank_col: str = "rank", descending: bool = True) -> DataFrame:
     """Add ``1 + number of rows with a strictly better value``; NULL values get a NULL rank.
 
-    The window runs over the distinct values only (after a grouped count),
-    which is far fewer rows than ``df`` for counts and rates.
+    Distinct values are dealt out by range and ranked within each range; the
+    only window over all ranges has one row for each.
     """
     counts = df.where(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
     order = F.col(value).desc() if descending else F.col(value).asc()
-    w = Window.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    ranks = counts.select(value, (F.coalesce(F.sum("_n").over(w), F.lit(0)) + 1).cast("int").alias(rank_col))
+    ranges = cut_lineage(counts.repartitionByRange(order).withColumn("_range", F.spark_partition_id()))
+    before = lambda w: w.rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ranges.groupBy("_range").agg(F.sum("_n").alias("_total")).select("_range", F.coalesce(
+        F.sum("_total").over(before(Window.orderBy("_range"))), F.lit(0)).alias("_offset"))
+    inside = F.coalesce(F.sum("_n").over(before(Window.partitionBy("_range").orderBy(order))), F.lit(0))
+    ranks = ranges.withColumn("_inside", inside).join(offsets, "_range").select(
+        value, (F.col("_offset") + F.col("_inside") + 1).cast("int").alias(rank_col))
     return df.join(ranks, on=value, how="left")
 
 

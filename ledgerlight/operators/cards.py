@@ -144,7 +144,7 @@ def common_point_of_compromise(silver: DataFrame, lookback_days: int = 30) -> Da
     t, f = F.unix_micros("transaction_timestamp"), F.unix_micros("_first_fraud")
     exposures = (tx.where(~F.col("is_fraud").eqNullSafe(1)).join(first, "cc_num")
                  .where((t >= f - F.lit(lookback_days * 86400 * 1_000_000)) & (t < f))
-                 .select("merchant", "cc_num").distinct())
+                 .select("merchant", "cc_num").repartition("merchant", "cc_num").distinct())
     compromised = exposures.groupBy("merchant").agg(F.count(F.lit(1)).alias("compromised_cards"))
     active = tx.groupBy("merchant").agg(F.countDistinct("cc_num").alias("active_cards"))
     return (compromised.join(active, "merchant")

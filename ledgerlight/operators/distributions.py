@@ -47,11 +47,17 @@ def stratified_sample_by_label(feed: DataFrame, fractions: dict[int, float] | No
                                seed: int = 42) -> DataFrame:
     """Keep each row with the chance given for its label; rows with a NULL label never.
 
-    Sampling is a per-row filter on a seeded random number, so it runs inside
-    the scan stage; the same input files and seed give the same rows.
+    A row's chance is drawn from a hash of its values and the seed, so the same
+    rows are kept however the input is split into files and tasks.  Exact copies
+    are numbered, and the number is hashed too, so each is kept or not by itself.
     """
     fractions = fractions if fractions is not None else {1: 1.0, 0: 0.01}
-    return feed.sampleBy("is_fraud", fractions, seed)
+    columns = [F.col(f"`{c}`") for c in feed.columns]
+    copies = feed.where(F.col("is_fraud").isin(list(fractions))).groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
+    numbered = copies.select(*columns, F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy"))
+    draw = F.pmod(F.xxhash64(F.lit(seed), *columns, "_copy"), F.lit(1 << 53)) / F.lit(float(1 << 53))
+    chance = F.coalesce(*[F.when(F.col("is_fraud") == label, F.lit(float(share))) for label, share in fractions.items()])
+    return numbered.where(draw < chance).select(*columns)
 
 
 AMOUNT_HISTOGRAM_SQL = (

@@ -13,40 +13,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlight.operators.breakdowns import competition_rank
-from ledgerlight.session import checkpoint_root
+from ledgerlight.operators.components import connected_components, cut_lineage
 
 
-def _cut(df: DataFrame) -> DataFrame:
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
-def fraud_ring_components(feed: DataFrame, max_rounds: int = 100) -> DataFrame:
+def fraud_ring_components(feed: DataFrame) -> DataFrame:
     """Connected groups of cards and merchants linked by fraudulent transactions.
 
     Every card is a node (cards without fraud are their own component); each
-    fraud row with a merchant links its card and merchant.  Labels start as the
-    card number and each round passes the smallest label card -> merchant ->
-    card; the result is the smallest card number of the component.
+    fraud row with a merchant links its card and merchant.  Cards of a merchant
+    hang on the merchant's smallest card, and the result is the smallest card
+    number of the component.
     """
-    cards = feed.select("cc_num").distinct()
-    edges = _cut(feed.where((F.col("is_fraud") == 1) & F.col("merchant").isNotNull())
-                 .select("cc_num", "merchant").distinct())
-    label = _cut(cards.select("cc_num", F.col("cc_num").alias("component_id")))
-    for _ in range(max_rounds):
-        merchant_min = (edges.join(label, "cc_num").groupBy("merchant")
-                        .agg(F.min("component_id").alias("m_label")))
-        card_min = (edges.join(merchant_min, "merchant").groupBy("cc_num")
-                    .agg(F.min("m_label").alias("c_label")))
-        new = _cut(label.join(card_min, "cc_num", "left").select(
-            "cc_num", F.least("component_id", F.coalesce("c_label", "component_id")).alias("component_id"),
-            (F.col("c_label") < F.col("component_id")).alias("_changed")))
-        settled = new.where("_changed").isEmpty()
-        label = new.drop("_changed")
-        if settled:
-            break
-    else:
-        raise RuntimeError(f"components did not settle in {max_rounds} rounds")
+    edges = cut_lineage(feed.where((F.col("is_fraud") == 1) & F.col("merchant").isNotNull())
+                        .select("cc_num", "merchant").distinct())
+    first = edges.groupBy("merchant").agg(F.min("cc_num").alias("first"))
+    found = connected_components(edges.join(first, "merchant"), "cc_num", "first")
+    label = cut_lineage(feed.select("cc_num").distinct().join(found, F.col("cc_num") == F.col("node"), "left")
+                        .select("cc_num", F.coalesce("component", "cc_num").alias("component_id")))
     merchant_comp = edges.join(label, "cc_num").select("merchant", "component_id").distinct()
     sizes_m = merchant_comp.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_merchants"))
     sizes_c = label.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_cards"))
@@ -55,8 +38,7 @@ def fraud_ring_components(feed: DataFrame, max_rounds: int = 100) -> DataFrame:
                     F.coalesce("component_merchants", F.lit(0)).cast("bigint").alias("component_merchants")))
 
 
-def merchant_risk_propagation(feed: DataFrame, damping: float = 0.5, tolerance: float = 1e-6,
-                              max_rounds: int = 50) -> DataFrame:
+def merchant_risk_propagation(feed: DataFrame, damping: float = 0.5, tolerance: float = 1e-6) -> DataFrame:
     """Merchant risk spread over the card-merchant graph until scores settle.
 
     A merchant starts at its own fraud rate.  Each round a card takes the
@@ -65,18 +47,21 @@ def merchant_risk_propagation(feed: DataFrame, damping: float = 0.5, tolerance:
     Rounds stop when no score moves by more than ``tolerance``.  Output: one
     row per merchant with its final score and rank (1 = riskiest).
     """
-    edges = _cut(feed.groupBy("cc_num", "merchant").agg(F.count(F.lit(1)).alias("w")))
-    prior = _cut(feed.groupBy("merchant").agg(
+    if not 0 <= damping < 1:
+        raise ValueError("scores settle only if damping is at least 0 and below 1")
+    edges = cut_lineage(feed.groupBy("cc_num", "merchant").agg(F.count(F.lit(1)).alias("w")))
+    prior = cut_lineage(feed.groupBy("merchant").agg(
         F.count(F.lit(1)).alias("txn_count"),
         (F.coalesce(F.sum("is_fraud"), F.lit(0)) / F.count(F.lit(1))).alias("prior")))
     risk = prior.select("merchant", F.col("prior").alias("risk"))
     rounds = 0
-    for rounds in range(1, max_rounds + 1):
+    while True:  # each round shrinks the changes by ``damping`` at least
+        rounds += 1
         card = (edges.join(risk, "merchant").groupBy("cc_num")
                 .agg((F.sum(F.col("w") * F.col("risk")) / F.sum("w")).alias("card_risk")))
         spread = (edges.join(card, "cc_num").groupBy("merchant")
                   .agg((F.sum(F.col("w") * F.col("card_risk")) / F.sum("w")).alias("spread")))
-        new = _cut(prior.join(spread, "merchant", "left").join(risk.withColumnRenamed("risk", "old"), "merchant")
+        new = cut_lineage(prior.join(spread, "merchant", "left").join(risk.withColumnRenamed("risk", "old"), "merchant")
                    .select("merchant",
                            ((1 - damping) * F.col("prior") + damping * F.coalesce("spread", "prior")).alias("risk"),
                            "old"))

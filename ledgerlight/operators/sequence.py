@@ -10,10 +10,10 @@ bounded by the number of chunks of the card, and joined back on
 ``(card, chunk)``.  The join reuses the windowed side's partitioning, so only
 the summary moves.
 
-Chunk widths are either fixed (seconds) or ``"auto"``: each card then gets a
-power-of-two width sized so that a chunk holds about ``target_rows`` of its
-rows on average, from a day for ordinary cards down to a second for a card
-that dominates the feed.
+Chunk widths are either fixed (seconds) or ``"auto"``: a card with more than
+``target_rows`` rows then gets a power-of-two width, from a day down to a
+second, so that a chunk holds about that many of its rows on average.  Every
+other card is one chunk.
 
 Trailing-window counts are differences of running counts read at probe
 times, so they work with any chunk width as well.  Rows must have a non-NULL
@@ -34,9 +34,10 @@ _US, _CHUNK, _WIDTH = "_seq_us", "_seq_chunk", "_seq_width"
 
 def chunk_widths(df: DataFrame, key: str, ts: str, target_rows: int = TARGET_ROWS,
                  max_width: int = DAY_SECONDS, min_width: int = 1) -> DataFrame:
-    """Per key, a power-of-two chunk width in seconds giving about ``target_rows`` rows per chunk."""
+    """For keys with over ``target_rows`` rows, a power-of-two chunk width in seconds giving about that many a chunk."""
     t = F.unix_seconds(F.col(ts))
     stats = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"), (F.max(t) - F.min(t) + 1).alias("_span"))
+    stats = stats.where(F.col("_n") > target_rows)
     ideal = F.col("_span") * F.lit(float(target_rows)) / F.col("_n")
     capped = F.least(F.greatest(ideal, F.lit(float(min_width))), F.lit(float(max_width)))
     width = F.pow(F.lit(2.0), F.floor(F.log2(capped))).cast("long")
@@ -48,7 +49,9 @@ def _chunked(df: DataFrame, key: str, ts: str, width: int | str, target_rows: in
     if width == "auto":
         widths = chunk_widths(df, key, ts, target_rows)
         with_w = df.join(widths, key, "left")
-        return with_w.withColumn(_US, us).withColumn(_CHUNK, F.floor(F.col(_US) / (F.col(_WIDTH) * 1_000_000)))
+        chunk = F.coalesce(F.floor(F.col(_US) / (F.col(_WIDTH) * 1_000_000)), F.lit(0))
+        # The join leaves rows partitioned by key, which would satisfy the window and keep a busy key in one task.
+        return with_w.withColumn(_US, us).withColumn(_CHUNK, chunk).repartition(key, _CHUNK)
     return df.withColumn(_US, us).withColumn(_CHUNK, F.floor(F.col(_US) / F.lit(int(width) * 1_000_000)))
 
 

@@ -96,7 +96,7 @@ def gold_marts(spark: SparkSession, silver: str, gold: str) -> dict[str, DataFra
     silver is read once instead of five times.
     """
     stacked_path = join_path(gold, STACKED_TABLE)
-    parquet_overwrite(M.stacked_marts(parquet_scan(spark, silver)).coalesce(1), stacked_path)
+    parquet_overwrite(M.stacked_marts(parquet_scan(spark, silver)).repartition(1), stacked_path)
     stacked = parquet_scan(spark, stacked_path)
     out = {}
     for name, df in M.split_stacked(stacked).items():
@@ -127,7 +127,7 @@ def run_stage(name: str, fn, *args, **kwargs):
 def refresh_layers(spark: SparkSession, landing: str, layers: Layers, as_of: str | dt.date | None = None,
                    schema: T.StructType | None = TRANSACTION_SCHEMA) -> DataFrame:
     """Ingest, enrich and marts for one feed; returns the stacked marts read back."""
-    run_stage("ingest", bronze_ingest, spark, landing, layers.bronze, schema)
+    run_stage("ingest", bronze_ingest, spark, landing, layers.bronze, schema, infer=schema is None)
     run_stage("enrich", silver_enrich, spark, layers.bronze, layers.silver, as_of)
     marts = run_stage("marts", gold_marts, spark, layers.silver, layers.gold)
     return M.stack(marts)

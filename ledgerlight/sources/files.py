@@ -14,6 +14,9 @@ CSV_TEXT_OPTIONS = {
     "escape": '"',
 }
 
+# Times written without a zone stay text, or inference would read them in the session's zone.
+ZONELESS_TIMES = {"trans_date_trans_time"}
+
 
 def _header_columns(spark: SparkSession, path: str, options: dict[str, str]) -> list[str]:
     # Without inference Spark reads only the header line to name the columns.
@@ -31,12 +34,15 @@ def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None,
     """
     opts = {**CSV_TEXT_OPTIONS, **(options or {})}
     if schema is None:
-        return spark.read.options(**opts).option("inferSchema", str(bool(infer)).lower()).csv(path)
+        if not infer:
+            return spark.read.options(**opts).csv(path)
+        inferred = spark.read.options(**opts).option("inferSchema", "true").csv(path).schema
+        schema = T.StructType([f for f in inferred.fields if f.name not in ZONELESS_TIMES])
     declared = {f.name: f for f in schema.fields}
     header = _header_columns(spark, path, opts)
     fields = [declared.get(name, T.StructField(name, T.StringType())) for name in header]
-    # The header is checked against the schema by position, which we built from it.
-    return spark.read.options(**opts).schema(T.StructType(fields)).csv(path)
+    # One file names the columns; a file with others, or in another order, fails instead of shifting values.
+    return spark.read.options(**{"enforceSchema": "false", **opts}).schema(T.StructType(fields)).csv(path)
 
 
 # Timestamps keep their microseconds (Spark's default CSV format stops at milliseconds).

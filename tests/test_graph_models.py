@@ -98,10 +98,19 @@ def test_top_merchants_within_bounds(spark, odd_dir):
     assert must <= {r.merchant for r in top}
 
 
+def test_long_chain_of_cards_is_one_ring(spark):
+    # Made-up frauds: card i shares one merchant with card i + 1.
+    rows = [(card, f"m{card + side}", 1) for card in range(300) for side in (0, 1)] + [(900, "m0", 0)]
+    feed = spark.createDataFrame(rows, "cc_num bigint, merchant string, is_fraud int")
+    got = {r.cc_num: (r.component_id, r.component_cards, r.component_merchants)
+           for r in graph.fraud_ring_components(feed).collect()}
+    assert got == {card: (0, 300, 301) for card in range(300)} | {900: (900, 1, 0)}
+
+
 def test_stratified_sample_bounds_and_repeatability(spark, sf_small):
     feed = load_feed(spark, sf_small)
     a = distributions.stratified_sample_by_label(feed, seed=3)
-    b = distributions.stratified_sample_by_label(feed, seed=3)
+    b = distributions.stratified_sample_by_label(feed.repartition(13), seed=3)
     assert sorted(map(tuple, a.collect()), key=repr) == sorted(map(tuple, b.collect()), key=repr)
     n0 = feed.where("is_fraud = 0").count()
     kept0 = a.where("is_fraud = 0").count()
@@ -140,7 +149,7 @@ def test_risk_propagation_matches_plain_iteration(spark):
     rows = [(1, "a", 1), (1, "a", 0), (1, "b", 0), (2, "b", 1), (2, "c", 0), (3, "c", 0), (3, "d", 0),
             (4, "d", 0), (4, "a", 1), (5, "e", 0)]
     feed = spark.createDataFrame(rows, "cc_num bigint, merchant string, is_fraud int")
-    got = {r.merchant: r.risk_score for r in graph.merchant_risk_propagation(feed, tolerance=0.0, max_rounds=6).collect()}
+    got = {r.merchant: r.risk_score for r in graph.merchant_risk_propagation(feed, tolerance=1e-7).collect()}
     w, txns, frauds = {}, {}, {}
     for c, m, f in rows:
         w[(c, m)] = w.get((c, m), 0) + 1
@@ -148,7 +157,7 @@ def test_risk_propagation_matches_plain_iteration(spark):
         frauds[m] = frauds.get(m, 0) + f
     prior = {m: frauds[m] / txns[m] for m in txns}
     risk = dict(prior)
-    for _ in range(6):
+    for _ in range(200):
         card = {}
         for c in {c for c, _ in w}:
             edges = [(m, n) for (cc, m), n in w.items() if cc == c]
@@ -160,4 +169,4 @@ def test_risk_propagation_matches_plain_iteration(spark):
             new[m] = 0.5 * prior[m] + 0.5 * spread
         risk = new
     assert got.keys() == risk.keys()
-    assert all(math.isclose(got[m], risk[m], abs_tol=1e-9) for m in risk)
+    assert all(math.isclose(got[m], risk[m], abs_tol=1e-6) for m in risk)

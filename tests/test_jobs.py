@@ -107,3 +107,25 @@ def test_validated_silver_splits_rows(spark, scratch, odd_dir):
     assert report.count() == total == silver.count() + quarantine.count()
     assert quarantine.where(F.size("reasons") == 0).count() == 0
     assert "transaction_hour" in silver.columns
+
+
+def test_refresh_with_inferred_types_gives_the_same_marts(spark, scratch, odd_dir):
+    landing = os.path.join(scratch, "landing")
+    write_csv(spark.read.parquet(f"{odd_dir}/card_txns.parquet"), landing)
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        marts = [jobs.refresh_layers(spark, landing, jobs.Layers.under(os.path.join(scratch, name)), "2026-01-01", **options)
+                 for name, options in (("declared", {}), ("inferred", {"schema": None}))]
+        declared, inferred = (sorted(map(repr, m.collect())) for m in marts)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert declared == inferred
+
+
+def test_files_with_other_column_order_fail(spark, scratch):
+    for name, columns in (("a", ["state", "category"]), ("b", ["category", "state"])):
+        write_csv(spark.createDataFrame([("NY", "travel")], columns), os.path.join(scratch, "landing", f"part={name}"))
+    read = csv_scan(spark, os.path.join(scratch, "landing", "*"), TRANSACTION_SCHEMA)
+    with pytest.raises(Exception, match="(?i)header"):
+        read.collect()

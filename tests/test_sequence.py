@@ -140,3 +140,18 @@ def test_results_do_not_depend_on_partitioning(df):
     b = cards.card_running_totals(df.repartition(7, "trans_num"), width=600).collect()
     norm = lambda rs: sorted((r.trans_num, r.running_count, round(r.running_amount, 6)) for r in rs)
     assert norm(a) == norm(b)
+
+
+def test_busy_card_is_spread_over_tasks(spark):
+    # Made-up activity: one card has nine tenths of all rows.
+    df = spark.range(20_000).select(
+        F.when(F.col("id") % 10 == 0, F.col("id")).otherwise(-1).alias("cc_num"), F.col("id").cast("string").alias("trans_num"),
+        F.timestamp_seconds(F.col("id") * 60).alias("transaction_timestamp"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        chunked = seq._chunked(df, "cc_num", "transaction_timestamp", "auto", target_rows=500)
+        tasks = [r["count"] for r in chunked.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert max(tasks) < 10_000
