@@ -147,11 +147,15 @@ def test_busy_card_is_spread_over_tasks(spark):
     df = spark.range(20_000).select(
         F.when(F.col("id") % 10 == 0, F.col("id")).otherwise(-1).alias("cc_num"), F.col("id").cast("string").alias("trans_num"),
         F.timestamp_seconds(F.col("id") * 60).alias("transaction_timestamp"))
-    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    # Neither a broadcast nor merged partitions may hide how rows are dealt out.
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
     try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
         chunked = seq._chunked(df, "cc_num", "transaction_timestamp", "auto", target_rows=500)
         tasks = [r["count"] for r in chunked.groupBy(F.spark_partition_id()).count().collect()]
     finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+        for k, v in before.items():
+            spark.conf.set(k, v)
     assert max(tasks) < 10_000
