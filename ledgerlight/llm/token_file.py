@@ -12,21 +12,27 @@ any document's place in the whole sequence is known from its chunk alone.
 
 from __future__ import annotations
 
+import json
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerlight.llm.bpe import byte_characters
 from ledgerlight.llm.text import WordMemory, keyed_texts, pieces
 
 BLOCK_IDS = 1 << 16
 ID_BYTES = 4
+# Latin letters, digits and signs: composed already, and in lower case the same to every library.
+PLAIN_WORD = re.compile(r"[!-~\u00A1-\u02FF]+")
 
 
 def pack_block(ids: np.ndarray) -> list[bytes]:
@@ -40,23 +46,56 @@ def unpack_block(planes: list[bytes]) -> np.ndarray:
     return np.ascontiguousarray(np.stack(whole, axis=1)).view("<u4").reshape(-1)
 
 
+def piece_pattern(spec: dict) -> regex.Pattern | None:
+    """What cuts a lower-case word into the pieces that the model merges; None for files that prepare words differently."""
+    steps = (spec["normalizer"] or {}).get("normalizers", [])
+    cuts = (spec["pre_tokenizer"] or {}).get("pretokenizers", [])
+    if [s["type"] for s in steps] != ["NFC", "Replace", "Lowercase"] or [c["type"] for c in cuts] != ["Split", "ByteLevel"]:
+        return None
+    split, in_bytes = cuts
+    if steps[1]["pattern"] != {"Regex": r"\s+"} or not split["invert"] or split["behavior"] != "Removed" or (
+            in_bytes["add_prefix_space"] or in_bytes["use_regex"]):
+        return None
+    return regex.compile(split["pattern"]["Regex"])
+
+
 class WordEncoder:
     """Encodes texts word by word with the tokenizers library; each word is encoded once.
 
     Valid for tokenizers that drop white space and never join words across it.
+    Most of the library's time goes into preparing words, not into merging.  So
+    plain words are lower-cased and cut here, and the library's model merges
+    each piece once; all other words take the library's whole path.
     """
 
     def __init__(self, spec: str):
         from tokenizers import Tokenizer
 
-        self.tokenizer, self.memory = Tokenizer.from_str(spec), WordMemory(self._pack)
+        self.tokenizer, self.memory, self.merged = Tokenizer.from_str(spec), WordMemory(self._pack), WordMemory(self._merge)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.model = self.tokenizer.model
         self.split = re.compile(r"[\S\x1c-\x1f]+").findall  # these four controls are no white space to Unicode
+        spec = json.loads(spec)
+        self.cut, self.special = piece_pattern(spec), [t["content"] for t in spec["added_tokens"]]
+        self.in_bytes = dict(enumerate(byte_characters()))
+
+    def _merge(self, parts: list[str]) -> list[bytes]:
+        """The ids of each piece, written byte by byte as the vocabulary has it."""
+        written = (p if p.isascii() else p.encode().decode("latin-1").translate(self.in_bytes) for p in parts)
+        return [array("I", [t.id for t in self.model.tokenize(p)]).tobytes() for p in written]
+
+    def _is_plain(self, word: str) -> bool:
+        return self.cut is not None and PLAIN_WORD.fullmatch(word) is not None and not any(s in word for s in self.special)
 
     def _pack(self, words: list[str]) -> list[bytes]:
-        return [np.array(found.ids, "<u4").tobytes()
-                for found in self.tokenizer.encode_batch(words, add_special_tokens=False)]
+        parts = {w: self.cut.findall(w.lower()) for w in words if self._is_plain(w)}
+        known = self.merged.known(list(parts.values()))
+        packed = {w: b"".join([known[p] for p in found]) for w, found in parts.items()}
+        others = [w for w in words if w not in parts]
+        packed |= {w: np.array(found.ids, "<u4").tobytes()
+                   for w, found in zip(others, self.tokenizer.encode_batch(others, add_special_tokens=False))}
+        return [packed[w] for w in words]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         split = [self.split(t) for t in texts]

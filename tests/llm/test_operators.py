@@ -168,6 +168,17 @@ def test_token_file_round_trip(spark, monkeypatch):
         start += len(ids)
 
 
+def test_plain_words_match_the_tokenizers_library():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    words = [f"a{chr(c)}B1" for c in range(0x21, 0x400)] + ["Don'T", "'study", "a<|endoftext|>b", "<|ENDOFTEXT|>", "12ab34"]
+    with open(path, encoding="utf-8") as file:
+        found = token_file.WordEncoder(file.read()).encode(words)
+    expected = Tokenizer.from_file(path).encode_batch(words, add_special_tokens=False)
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == [e.ids for e in expected]
+
+
 def test_suffix_array():
     for size in range(60):
         for letters in (1, 2, 3, 50):
