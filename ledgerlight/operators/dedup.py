@@ -28,14 +28,20 @@ def dedup_transactions(feed: DataFrame) -> DataFrame:
 
 
 def duplicate_report(feed: DataFrame) -> DataFrame:
-    """Transactions delivered more than once and whether the copies differ."""
+    """Transactions delivered more than once and whether the copies differ.
+
+    Only one aggregate is distinct, so Spark folds equal copies in the map tasks
+    and need not multiply the rows.
+    """
+    amounts = F.count("amt")
     whole = F.struct(*[F.col(f"`{c}`") for c in feed.columns])
     return (feed.groupBy("trans_num").agg(
         F.count(F.lit(1)).alias("rows"),
         F.countDistinct(whole).alias("versions"),
         F.min("ingested_at").alias("first_ingested_at"),
         F.max("ingested_at").alias("last_ingested_at"),
-        (F.countDistinct(F.struct("amt")) > 1).alias("amount_changed"),
+        (F.coalesce(F.min("amt") != F.max("amt"), F.lit(False))
+         | ((amounts > 0) & (amounts < F.count(F.lit(1))))).alias("amount_changed"),
     ).where(F.col("rows") > 1))
 
 

@@ -78,31 +78,50 @@ def corrected_feed(dedup: DataFrame, labels: DataFrame) -> DataFrame:
             .select(*dedup.columns))
 
 
-def label_history(feed: DataFrame, reports: DataFrame) -> DataFrame:
-    """Every version of each transaction's label: version 0 from the feed, then one per report.
+def _report_labels(reports: DataFrame) -> DataFrame:
+    """Applying reports, each report once."""
+    return applying_reports(reports).select("report_id", "trans_num", "reported_at", "label").dropDuplicates(["report_id"])
 
-    Reports are first restricted to known transactions and deduplicated by
-    ``report_id``, so reapplying the same reports adds no versions.  The
-    version window runs per transaction over its reports only.
-    """
-    base = feed_labels(feed)
-    applying = (applying_reports(reports).select("report_id", "trans_num", "reported_at", "label")
-                .dropDuplicates(["report_id"])
-                .join(base.select("trans_num"), "trans_num", "left_semi"))
+
+def _versions(first: DataFrame, reports: DataFrame) -> DataFrame:
+    """Version 0 of every transaction from ``first`` (its feed label), then one version per report in order."""
     order = Window.partitionBy("trans_num").orderBy("reported_at", "report_id")
-    versions = applying.select(
+    later = reports.select(
         "trans_num", F.row_number().over(order).cast("int").alias("version"),
         F.col("label").cast("int").alias("label"), F.col("reported_at").alias("valid_from"), "report_id")
-    zero = base.select("trans_num", F.lit(0).alias("version"), F.col("feed_label").cast("int").alias("label"),
-                       F.lit(None).cast("timestamp").alias("valid_from"),
-                       F.lit(None).cast("bigint").alias("report_id"))
-    allv = zero.unionByName(versions)
-    nxt = Window.partitionBy("trans_num").orderBy("version")
-    return allv.select(
-        "trans_num", "version", "label", "valid_from",
-        F.lead("valid_from").over(nxt).alias("valid_to"), "report_id",
-        F.lead("version").over(nxt).isNull().alias("is_current"),
-    )
+    zero = first.select("trans_num", F.lit(0).alias("version"), F.col("label").cast("int").alias("label"),
+                        F.lit(None).cast("timestamp").alias("valid_from"), F.lit(None).cast("bigint").alias("report_id"))
+    following = Window.partitionBy("trans_num").orderBy("version")
+    return zero.unionByName(later).select(
+        "trans_num", "version", "label", "valid_from", F.lead("valid_from").over(following).alias("valid_to"), "report_id",
+        F.lead("version").over(following).isNull().alias("is_current"))
+
+
+def label_history(feed: DataFrame, reports: DataFrame) -> DataFrame:
+    """Every version of each transaction's label: version 0 from the feed, then one per report.
+
+    Reports on unknown transactions are left out.  The version windows run per
+    transaction over its reports only.
+    """
+    first = feed_labels(feed).withColumnRenamed("feed_label", "label")
+    return _versions(first, _report_labels(reports).join(first.select("trans_num"), "trans_num", "left_semi"))
+
+
+def extend_label_history(history: DataFrame, reports: DataFrame) -> DataFrame:
+    """Apply ``reports`` to a stored history, as :func:`label_history` builds it.
+
+    Reports that the history holds already add nothing.  Only transactions with
+    a new report are numbered anew, so that a late report finds its place in
+    time; all others keep their rows as they are.
+    """
+    known = history.where("version > 0").select("report_id")
+    new = (_report_labels(reports).join(history.where("version = 0").select("trans_num"), "trans_num", "left_semi")
+           .join(known, "report_id", "left_anti"))
+    touched = new.select("trans_num").distinct()
+    old = history.join(touched, "trans_num", "left_semi")
+    stored = old.where("version > 0").select("report_id", "trans_num", F.col("valid_from").alias("reported_at"), "label")
+    return history.join(touched, "trans_num", "left_anti").unionByName(
+        _versions(old.where("version = 0").select("trans_num", "label"), stored.unionByName(new)))
 
 
 def label_disagreement(reports: DataFrame, *feeds: DataFrame) -> DataFrame:

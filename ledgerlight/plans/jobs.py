@@ -14,6 +14,7 @@ import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlight.functions.features import enrich
@@ -74,18 +75,17 @@ def validated_silver(spark: SparkSession, bronze: str, silver: str, quarantine:
                      as_of: str | dt.date | None = None) -> DataFrame:
     """Split bronze into clean silver rows and quarantined rows with their failed checks.
 
-    Validation is computed once and written to the quarantine location with
-    every row; silver then keeps the valid rows and the quarantine table is
-    rewritten with the failing rows only, so the two counts add up to bronze.
-    Returns ``(trans_num, ingested_at, valid, reasons)`` for every row.
+    Both tables are written straight from bronze, and every row goes to exactly
+    one of them.  Returns ``(trans_num, ingested_at, valid, reasons)`` for every
+    row, as read back from the two.
     """
     checked = with_validation(enrich(parquet_scan(spark, bronze), as_of))
-    staged = quarantine.rstrip("/") + "_checked"
-    parquet_overwrite(checked, staged)
-    rows = parquet_scan(spark, staged)
-    parquet_overwrite(rows.where("valid").drop("valid", "reasons"), silver)
-    parquet_overwrite(rows.where("NOT valid").drop("valid"), quarantine)
-    return rows.select("trans_num", "ingested_at", "valid", "reasons")
+    parquet_overwrite(checked.where("valid").drop("valid", "reasons"), silver)
+    parquet_overwrite(checked.where("NOT valid").drop("valid"), quarantine)
+    good = parquet_scan(spark, silver).withColumn("reasons", F.array().cast("array<string>"))
+    bad = parquet_scan(spark, quarantine)
+    return good.select("trans_num", "ingested_at", F.lit(True).alias("valid"), "reasons").unionByName(
+        bad.select("trans_num", "ingested_at", F.lit(False).alias("valid"), "reasons"))
 
 
 def gold_marts(spark: SparkSession, silver: str, gold: str) -> dict[str, DataFrame]:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlight.functions.features import enrich
+from ledgerlight.functions.features import enrich, transaction_timestamp
 from ledgerlight.operators import breakdowns as bd
 from ledgerlight.operators import cards, distributions, labels, marts, merchants, quality
 from ledgerlight.operators.dedup import dedup_transactions as _dedup
@@ -18,6 +18,7 @@ from ledgerlight.operators.dedup import duplicate_report as _duplicate_report
 from ledgerlight.sources.tables import HOLDOUT_FEED, TRAIN_FEED, load_feed, load_reports
 
 AS_OF = "2026-01-01"
+TIME = "trans_date_trans_time"
 
 
 def silver_of(spark: SparkSession, data_dir: str, table: str = TRAIN_FEED) -> DataFrame:
@@ -30,6 +31,15 @@ def dedup_silver_of(spark: SparkSession, data_dir: str, table: str = TRAIN_FEED)
     return enrich(_dedup(load_feed(spark, data_dir, table)), AS_OF)
 
 
+def latest_of(spark: SparkSession, data_dir: str, *columns: str, table: str = TRAIN_FEED) -> DataFrame:
+    """One row per transaction (latest delivery) with only ``columns``, so nothing else is read or shuffled.
+
+    Where the raw :data:`TIME` is among them, ``transaction_timestamp`` is added.
+    """
+    latest = _dedup(load_feed(spark, data_dir, table).select("trans_num", "ingested_at", *columns))
+    return latest.withColumn("transaction_timestamp", transaction_timestamp(latest)) if TIME in columns else latest
+
+
 # Gold marts, one at a time.
 def fraud_by_category(spark, data_dir):
     return marts.fraud_by_category(silver_of(spark, data_dir))
@@ -179,7 +189,7 @@ def dedup_transactions(spark, data_dir):
 
 # Cards.
 def card_profile(spark, data_dir):
-    return cards.card_profile(dedup_silver_of(spark, data_dir))
+    return cards.card_profile(latest_of(spark, data_dir, TIME, "cc_num", "merchant", "amt", "is_fraud"))
 
 
 def card_overlap_between_splits(spark, data_dir):
@@ -188,39 +198,39 @@ def card_overlap_between_splits(spark, data_dir):
 
 
 def card_running_totals(spark, data_dir):
-    return cards.card_running_totals(dedup_silver_of(spark, data_dir))
+    return cards.card_running_totals(latest_of(spark, data_dir, TIME, "cc_num", "amt"))
 
 
 def time_since_last_txn(spark, data_dir):
-    return cards.time_since_last_txn(dedup_silver_of(spark, data_dir))
+    return cards.time_since_last_txn(latest_of(spark, data_dir, TIME, "cc_num"))
 
 
 def impossible_travel(spark, data_dir):
-    return cards.impossible_travel(dedup_silver_of(spark, data_dir))
+    return cards.impossible_travel(latest_of(spark, data_dir, TIME, "cc_num", "merch_lat", "merch_long"))
 
 
 def card_sessions(spark, data_dir):
-    return cards.card_sessions(dedup_silver_of(spark, data_dir))
+    return cards.card_sessions(latest_of(spark, data_dir, TIME, "cc_num", "amt", "is_fraud"))
 
 
 def fraud_bursts(spark, data_dir):
-    return cards.fraud_bursts(dedup_silver_of(spark, data_dir))
+    return cards.fraud_bursts(latest_of(spark, data_dir, TIME, "cc_num", "amt", "is_fraud"))
 
 
 def card_velocity(spark, data_dir):
-    return cards.card_velocity(dedup_silver_of(spark, data_dir))
+    return cards.card_velocity(latest_of(spark, data_dir, TIME, "cc_num", "amt"))
 
 
 def new_merchant_flags(spark, data_dir):
-    return cards.new_merchant_flags(dedup_silver_of(spark, data_dir))
+    return cards.new_merchant_flags(latest_of(spark, data_dir, TIME, "cc_num", "merchant"))
 
 
 def amount_outliers_per_card(spark, data_dir):
-    return cards.amount_outliers_per_card(dedup_silver_of(spark, data_dir))
+    return cards.amount_outliers_per_card(latest_of(spark, data_dir, "cc_num", "amt"))
 
 
 def common_point_of_compromise(spark, data_dir):
-    return cards.common_point_of_compromise(dedup_silver_of(spark, data_dir))
+    return cards.common_point_of_compromise(latest_of(spark, data_dir, TIME, "cc_num", "merchant", "is_fraud"))
 
 
 # Merchants.
@@ -260,7 +270,7 @@ def orphan_fraud_reports(spark, data_dir):
 
 
 def chargeback_lag_by_category(spark, data_dir):
-    return labels.chargeback_lag_by_category(dedup_silver_of(spark, data_dir), load_reports(spark, data_dir))
+    return labels.chargeback_lag_by_category(latest_of(spark, data_dir, TIME, "category"), load_reports(spark, data_dir))
 
 
 # Further reports.
@@ -278,9 +288,9 @@ def report_channel_summary(spark, data_dir):
 
 
 def card_merchant_affinity(spark, data_dir):
-    return merchants.card_merchant_affinity(dedup_silver_of(spark, data_dir))
+    return merchants.card_merchant_affinity(latest_of(spark, data_dir, "cc_num", "merchant"))
 
 
 def card_affinity_shift(spark, data_dir):
-    return merchants.card_affinity_shift(dedup_silver_of(spark, data_dir, TRAIN_FEED),
-                                         dedup_silver_of(spark, data_dir, HOLDOUT_FEED))
+    return merchants.card_affinity_shift(latest_of(spark, data_dir, "cc_num", "merchant"),
+                                         latest_of(spark, data_dir, "cc_num", "merchant", table=HOLDOUT_FEED))

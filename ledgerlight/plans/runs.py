@@ -39,14 +39,12 @@ def catalog_sink(spark: SparkSession, root: str, database: str = "fraud_detectio
 
 
 def publish_marts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Marts published to session-catalog tables (twice, to show a rerun replaces them)."""
+    """Marts published to session-catalog tables."""
     root = run_folder(spark, "publish")
     layers = jobs.Layers.under(root)
     jobs.silver_enrich(spark, feed_path(data_dir, TRAIN_FEED), layers.silver, AS_OF)
     jobs.gold_marts(spark, layers.silver, layers.gold)
-    sink = catalog_sink(spark, root)
-    jobs.publish_marts(spark, layers.gold, sink)
-    return jobs.publish_marts(spark, layers.gold, sink)
+    return jobs.publish_marts(spark, layers.gold, catalog_sink(spark, root))
 
 
 def validated_silver(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,26 +60,25 @@ def dedup_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def label_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The label table built from the feed, then upserted with the reports twice (idempotent)."""
+    """The label table built from the feed, then upserted with the reports."""
     root = run_folder(spark, "labels")
     feed, reports = load_feed(spark, data_dir), load_reports(spark, data_dir)
     base = join_path(root, "v0")
     no_reports = reports.where(F.lit(False))
     parquet_overwrite(labels.label_merge(feed, no_reports), base)
-    first = join_path(root, "v1")
-    parquet_overwrite(labels.upsert_labels(parquet_scan(spark, base), reports), first)
-    second = join_path(root, "v2")
-    parquet_overwrite(labels.upsert_labels(parquet_scan(spark, first), reports), second)
-    return parquet_scan(spark, second)
+    corrected = join_path(root, "v1")
+    parquet_overwrite(labels.upsert_labels(parquet_scan(spark, base), reports), corrected)
+    return parquet_scan(spark, corrected)
 
 
 def label_history_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The label history, written, then rebuilt with the same reports applied twice."""
+    """The label history: a stored table of feed labels, extended by the reports."""
     root = run_folder(spark, "label-history")
     feed, reports = load_feed(spark, data_dir), load_reports(spark, data_dir)
-    path = join_path(root, "history")
-    parquet_overwrite(labels.label_history(feed, reports.unionByName(reports)), path)
-    return parquet_scan(spark, path)
+    base, extended = join_path(root, "v0"), join_path(root, "v1")
+    parquet_overwrite(labels.label_history(feed, reports.where(F.lit(False))), base)
+    parquet_overwrite(labels.extend_label_history(parquet_scan(spark, base), reports), extended)
+    return parquet_scan(spark, extended)
 
 
 def corrected_marts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,3 +39,16 @@ def test_new_report_changes_only_its_transaction(spark, odd_dir):
     changed = [r for r in after.collect() if tuple(r) not in before_rows]
     assert [r.trans_num for r in changed] == [target]
     assert changed[0].label_source == "report" and changed[0].is_fraud == 1
+
+
+def test_history_grows_only_by_new_reports(spark, odd_dir):
+    feed, reports = load_feed(spark, odd_dir), load_reports(spark, odd_dir)
+    whole = labels.label_history(feed, reports)
+    assert _rows(labels.extend_label_history(whole, reports)) == _rows(whole)
+    odd, even = (reports.where(F.col("report_id") % 2 == r) for r in (1, 0))
+    half = labels.label_history(feed, odd)
+    grown = labels.extend_label_history(half, even)
+    assert _rows(grown) == _rows(whole)
+    named = {r[0] for r in even.select("trans_num").collect()}
+    untouched = lambda df: [r for r in _rows(df) if r[0] not in named]
+    assert untouched(grown) == untouched(half)
