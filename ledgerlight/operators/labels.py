@@ -217,3 +217,40 @@ REPORT_CHANNEL_SUMMARY_SQL = (
     "AS matched_reports, CASE WHEN count(*) FILTER (WHERE label IN (0, 1)) > 0 THEN "
     "count(*) FILTER (WHERE label = 1) / count(*) FILTER (WHERE label IN (0, 1)) END AS confirmed_share "
     "FROM fraud_reports GROUP BY 1")
+
+
+def loss_after_first_report(transactions: DataFrame, feed: DataFrame, reports: DataFrame) -> DataFrame:
+    """Per card with a confirmed report, its frauds in all and those after the first such report.
+
+    ``transactions`` has one row per transaction with its time, ``feed`` every
+    delivered line.  The later frauds are what blocking the card would have saved.
+    """
+    first = reports.where("label = 1 AND cc_num IS NOT NULL").groupBy("cc_num").agg(F.min("reported_at").alias("first_report_at"))
+    frauds = (transactions.select("trans_num", "cc_num", "amt", "transaction_timestamp")
+              .join(label_merge(feed, reports).where("is_fraud = 1").select("trans_num"), "trans_num", "left_semi"))
+    late = F.col("transaction_timestamp") > F.col("first_report_at")
+    # A card with a large part of all frauds is folded in the map tasks, as the join side is one row per card.
+    amount = lambda when: F.coalesce(F.sum(F.when(when, F.col("amt"))), F.lit(0.0))
+    is_fraud = F.col("trans_num").isNotNull()
+    return first.join(frauds, "cc_num", "left").groupBy("cc_num", "first_report_at").agg(
+        F.count(F.when(is_fraud, 1)).alias("frauds"), amount(is_fraud).alias("fraud_amount"),
+        F.count(F.when(late, 1)).alias("later_frauds"), amount(late).alias("later_amount"))
+
+
+def _loss_after_first_report_sql() -> str:
+    from ledgerlight.oracle import silver_cte
+    both = "(SELECT * FROM card_txns UNION ALL SELECT * FROM card_txns_test)"
+    return (
+        f"WITH dd AS (SELECT * FROM {both} QUALIFY row_number() OVER (PARTITION BY trans_num ORDER BY ingested_at DESC NULLS LAST, "
+        f"trans_date_trans_time DESC NULLS LAST, cc_num DESC NULLS LAST, amt DESC NULLS LAST) = 1), silver AS ({silver_cte('dd')}), cur AS ({CURRENT_REPORT_SQL}), "
+        f"fl AS (SELECT trans_num, max(is_fraud) AS label FROM {both} GROUP BY 1), "
+        "fr AS (SELECT silver.* FROM silver JOIN fl ON fl.trans_num = silver.trans_num LEFT JOIN cur ON cur.trans_num = fl.trans_num "
+        "WHERE CASE WHEN cur.report_id IS NOT NULL THEN cur.label ELSE fl.label END = 1), "
+        "first AS (SELECT cc_num, min(reported_at) AS at FROM fraud_reports WHERE label = 1 AND cc_num IS NOT NULL GROUP BY 1) "
+        "SELECT first.cc_num, first.at AS first_report_at, count(fr.trans_num)::BIGINT AS frauds, coalesce(sum(amt), 0.0) AS fraud_amount, "
+        "count(*) FILTER (WHERE transaction_timestamp > first.at)::BIGINT AS later_frauds, "
+        "coalesce(sum(amt) FILTER (WHERE transaction_timestamp > first.at), 0.0) AS later_amount "
+        "FROM first LEFT JOIN fr ON fr.cc_num = first.cc_num GROUP BY 1, 2")
+
+
+LOSS_AFTER_FIRST_REPORT_SQL = _loss_after_first_report_sql()

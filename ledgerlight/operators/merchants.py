@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlight.operators.breakdowns import competition_rank
 
 def merchant_profile(silver: DataFrame) -> DataFrame:
     dist = F.col("distance_customer_merchant")
@@ -137,3 +138,41 @@ def _card_affinity_shift_sql() -> str:
 
 
 CARD_AFFINITY_SHIFT_SQL = _card_affinity_shift_sql()
+
+
+def merchant_first_fraud_lead(silver: DataFrame) -> DataFrame:
+    """Merchants ranked by how long their first fraud precedes the first fraud of the cards that used them.
+
+    One row per merchant with a fraud.  Its cards are those that used it at any
+    time and have a fraud anywhere; a card's lead is negative where the card was
+    hit first.  Leads are added up exactly, so that equal means share a rank.
+    """
+    rows = silver.where(F.col("transaction_timestamp").isNotNull())
+    frauds = rows.where("is_fraud = 1")
+    hit = frauds.groupBy("merchant").agg(F.min("transaction_timestamp").alias("first_fraud_at")).alias("h")
+    cards = frauds.groupBy("cc_num").agg(F.min("transaction_timestamp").alias("_card_hit"))
+    used = rows.select("merchant", "cc_num").distinct().join(cards, "cc_num").alias("u")
+    lead = F.unix_micros("_card_hit") - F.unix_micros("first_fraud_at")
+    found = used.join(hit, F.col("u.merchant").eqNullSafe(F.col("h.merchant"))).groupBy("h.merchant", "first_fraud_at").agg(
+        F.count(F.lit(1)).alias("cards"), F.count(F.when(lead > 0, 1)).alias("warned_cards"),
+        F.sum(lead.cast("decimal(38,0)")).cast("double").alias("_total"))
+    days = found.select("merchant", "first_fraud_at", "cards", "warned_cards",
+                        (F.col("_total") / F.col("cards") / 1e6 / 86400).alias("avg_lead_days"))
+    return competition_rank(days, "avg_lead_days").select(
+        "merchant", "first_fraud_at", "cards", "warned_cards", "avg_lead_days", "rank")
+
+
+def _merchant_first_fraud_lead_sql() -> str:
+    from ledgerlight.oracle import with_silver
+    return with_silver(
+        "SELECT *, (rank() OVER (ORDER BY avg_lead_days DESC))::INTEGER AS rank FROM ("
+        "SELECT h.merchant, h.at AS first_fraud_at, count(*)::BIGINT AS cards, "
+        "count(*) FILTER (WHERE c.at > h.at)::BIGINT AS warned_cards, "
+        "sum(epoch_us(c.at) - epoch_us(h.at))::DOUBLE / count(*) / 1e6 / 86400 AS avg_lead_days "
+        "FROM (SELECT merchant, min(transaction_timestamp) AS at FROM silver WHERE ts IS NOT NULL AND is_fraud = 1 GROUP BY 1) h "
+        "JOIN (SELECT DISTINCT merchant, cc_num FROM silver WHERE ts IS NOT NULL) u ON u.merchant IS NOT DISTINCT FROM h.merchant "
+        "JOIN (SELECT cc_num, min(transaction_timestamp) AS at FROM silver WHERE ts IS NOT NULL AND is_fraud = 1 GROUP BY 1) c "
+        "ON c.cc_num = u.cc_num GROUP BY 1, 2)")
+
+
+MERCHANT_FIRST_FRAUD_LEAD_SQL = _merchant_first_fraud_lead_sql()

@@ -294,3 +294,16 @@ def card_merchant_affinity(spark, data_dir):
 def card_affinity_shift(spark, data_dir):
     return merchants.card_affinity_shift(latest_of(spark, data_dir, "cc_num", "merchant"),
                                          latest_of(spark, data_dir, "cc_num", "merchant", table=HOLDOUT_FEED))
+
+
+def merchant_first_fraud_lead(spark, data_dir):
+    return merchants.merchant_first_fraud_lead(silver_of(spark, data_dir))
+
+
+def loss_after_first_report(spark, data_dir):
+    """Both feeds count as one."""
+    columns = ["trans_num", "ingested_at", TIME, "cc_num", "amt", "is_fraud"]
+    feed = load_feed(spark, data_dir, TRAIN_FEED).select(columns).unionByName(load_feed(spark, data_dir, HOLDOUT_FEED).select(columns))
+    latest = _dedup(feed.drop("is_fraud"))
+    return labels.loss_after_first_report(latest.withColumn("transaction_timestamp", transaction_timestamp(latest)), feed,
+                                          load_reports(spark, data_dir))

@@ -69,6 +69,8 @@ CASES = {
     "report_channel_summary": labels.REPORT_CHANNEL_SUMMARY_SQL,
     "card_merchant_affinity": merchants.CARD_MERCHANT_AFFINITY_SQL,
     "card_affinity_shift": merchants.CARD_AFFINITY_SHIFT_SQL,
+    "merchant_first_fraud_lead": merchants.MERCHANT_FIRST_FRAUD_LEAD_SQL,
+    "loss_after_first_report": labels.LOSS_AFTER_FIRST_REPORT_SQL,
 }
 
 RUN_CASES = {
