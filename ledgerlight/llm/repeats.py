@@ -249,8 +249,10 @@ def remove_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", t
     kind = texts.schema["id"].dataType.simpleString()
     cut = _stored(texts.mapInArrow(
         _cut(length), f"id {kind}, print long, at long, first long, last long, anchor long, stretch binary"))
-    # Most anchors occur once; nothing around them repeats.
-    shared = _stored(cut.join(cut.groupBy("anchor").count().where("count > 1"), "anchor", "left_semi"))
+    # Most anchors occur once; nothing around them repeats.  The others are stored before the join, so that
+    # adaptive execution can split the partition of an anchor that very many texts share.
+    often = _stored(cut.groupBy("anchor").count().where("count > 1").select("anchor"))
+    shared = _stored(cut.join(often, "anchor", "left_semi"))
     kinds = _stored(shared.groupBy("anchor", "stretch").agg(
         F.count(F.lit(1)).alias("n"), F.min(F.struct("print", "id", "at", "first", "last")).alias("one")))
     repeated = kinds.where("n > 1").select("stretch", F.lit(0).alias("low"), (F.col("one.last") - F.col("one.first")).cast("int").alias("high"))
