@@ -7,7 +7,7 @@ next one's input, so a stage that fails is all that is lost.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlight.llm import bpe, decontamination, exact_dedup, language, simhash
@@ -18,32 +18,48 @@ from ledgerlight.session import run_folder
 BROADCAST_KEYS = 1_000_000
 
 
-def _without(docs: DataFrame, gone: DataFrame) -> DataFrame:
-    """``docs`` but for the keys in ``gone``; these are sent to every task only if they are few."""
-    gone = cut_lineage(gone.select("doc_id").distinct())
-    return docs.join(F.broadcast(gone) if gone.count() <= BROADCAST_KEYS else gone, "doc_id", "left_anti").select(docs.columns)
+def _row() -> Column:
+    """What tells documents apart: keys may be NULL or repeat, so the text counts too."""
+    return F.struct("doc_id", F.xxhash64("text").alias("print"))
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    return docs.select(_row().alias("row"), "text")
+
+
+def _split(docs: DataFrame, rows: DataFrame, how: str) -> DataFrame:
+    """``docs`` with (``left_semi``) or without (``left_anti``) ``rows``; these go to every task only if they are few."""
+    rows = cut_lineage(rows.select("row").distinct())
+    return docs.join(F.broadcast(rows) if rows.count() <= BROADCAST_KEYS else rows, _row() == rows["row"], how)
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop texts that are in none of the corpus's languages."""
+    """Drop texts that are in none of the corpus's languages, empty and NULL ones included."""
     model = language.fit_languages(docs.select("doc_id", "text", "lang"))
-    return _without(docs, language.identify_languages(docs, model).where("rejected"))
+    return _split(docs, language.identify_languages(_keyed(docs), model, id_col="row").where("rejected"), "left_anti")
 
 
 def one_of_each_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each text."""
-    return _without(docs, exact_dedup.exact_duplicates(docs).where("not kept"))
+    """Keep one document of each text: that with the largest key, and one row of it if it is repeated."""
+    found = cut_lineage(exact_dedup.exact_duplicates(_keyed(docs), id_col="row").where("group_size > 1"))
+    repeated = cut_lineage(found.where("kept").groupBy("row").count().where("count > 1"))
+    if repeated.isEmpty():
+        return _split(docs, found.where("not kept"), "left_anti")
+    single = _split(docs, found.where("not kept").select("row").unionByName(repeated.select("row")), "left_anti")
+    return single.unionByName(_split(docs, repeated, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the first document of each group of near copies."""
-    return _without(docs, simhash.near_duplicates(docs, shingle=4, max_distance=4).where("doc_id != component_id"))
+    """Keep the document with the smallest key of each group of near copies."""
+    found = simhash.near_duplicates(_keyed(docs), shingle=4, max_distance=4, id_col="row")
+    return _split(docs, found.where("row != component_id"), "left_anti")
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold ten consecutive words of a benchmark item."""
     benchmark = spark.read.parquet(f"{data_dir}/benchmark.parquet")
-    return _without(docs, decontamination.benchmark_hits(docs, benchmark, window=10).where(F.size("spans") > 0))
+    found = decontamination.benchmark_hits(_keyed(docs), benchmark, window=10, id_col="row")
+    return _split(docs, found.where(F.size("spans") > 0), "left_anti")
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

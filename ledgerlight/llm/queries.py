@@ -91,9 +91,12 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of texts that are equal but for the case of A-Z, with the row that stays."""
-    docs = _table(spark, data_dir, "documents")
-    digests = docs.select("doc_id", F.sha2(ascii_lower(F.col("text")), 256).alias("text_sha256"))
-    return exact_dedup.exact_duplicates(docs).join(digests, "doc_id")
+    # Equal texts share a digest, so it can travel in the key, and repeated or missing keys need no join.
+    digest = F.unhex(F.sha2(ascii_lower(F.col("text")), 256)).alias("digest")
+    docs = _table(spark, data_dir, "documents").select(F.struct("doc_id", digest).alias("row"), "text")
+    return exact_dedup.exact_duplicates(docs, id_col="row").select(
+        "row.doc_id", F.col("keep_id.doc_id").alias("keep_id"), "group_size", "kept",
+        F.lower(F.hex("row.digest")).alias("text_sha256"))
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

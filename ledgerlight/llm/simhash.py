@@ -197,7 +197,7 @@ def links(prints: DataFrame, max_distance: int) -> DataFrame:
 
 def near_duplicates(docs: DataFrame, shingle: int = 4, max_distance: int = 4, id_col: str = "doc_id",
                     text_col: str = "text") -> DataFrame:
-    """``(id_col, fingerprint, component_id)`` for every row of ``docs``; keys are integers.
+    """``(id_col, fingerprint, component_id)`` for every row of ``docs``; keys may be of any type with an order.
 
     ``fingerprint`` is written as 16 hex digits.  ``component_id`` is the
     smallest key reachable over links of at most ``max_distance`` bits, the
