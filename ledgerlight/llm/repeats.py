@@ -8,11 +8,13 @@ can be equal, and the work spreads over the cluster by anchor:
    an anchor.  Stretches are kept as digests; equal ones repeat as a whole.
 2. Where stretches around one anchor differ, as at the ends of a copied passage,
    their bytes are fetched and cut into slices of ``SLICE`` starting points.  All
-   strings of a slice share its core, and slices meet by core, so that not even
-   very many near copies of one text meet in one task.
+   strings of a slice share its core and anchor, and slices meet by these.
 3. Slices that share a core go into a suffix array over words of eight bytes.
    Neighbours in it that agree in all whole words of a string are candidates,
    and comparing the bytes left over at both ends decides.
+4. An anchor with more than ``MOST_ALIKE`` different stretches, as in a passage
+   that very many texts quote, would bring too many slices to one task.  Their
+   strings are counted by digest instead, which needs no two of them together.
 """
 
 from __future__ import annotations
@@ -34,6 +36,7 @@ WORD = 8
 SLICE = 64
 POSITION_BITS = 28
 SYMBOLS_AT_ONCE = 400_000
+MOST_ALIKE = 4000
 
 
 def _words_at(data: np.ndarray) -> np.ndarray:
@@ -100,7 +103,7 @@ def _slices(length: int):
                     for number in range((at - last) // SLICE, (at - first) // SLICE + 1):
                         core = at - SLICE * number  # the last starting point that the slice can have
                         low, high = max(first, core - SLICE + 1), min(last, core)
-                        found.append((_digest(number.to_bytes(4, "little"), text[core:core - SLICE + 1 + length]),
+                        found.append((_digest(number.to_bytes(4, "little"), text[at:at + GRAM], text[core:core - SLICE + 1 + length]),
                                       want["stretch"], low - first, core - low, high - low + 1, text[low:high + length]))
             if found:
                 types = (pa.binary(), pa.binary(), pa.int32(), pa.int32(), pa.int32(), pa.binary())
@@ -109,6 +112,20 @@ def _slices(length: int):
     return run
 
 
+def _strings(length: int):
+    """A task that gives the digest and the starting point of every string in each slice."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in pieces(batches, "bytes"):
+            starts = batch.column("starts").to_pylist()
+            rows = np.repeat(np.arange(len(starts)), starts)
+            inner = np.concatenate([np.arange(n, dtype=np.int32) for n in starts] or [np.empty(0, np.int32)])
+            digests = [_digest(data[k:k + length]) for data, n in zip(batch.column("bytes").to_pylist(), starts) for k in range(n)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(digests, pa.binary()), batch.column("stretch").take(pa.array(rows)),
+                 pa.array(batch.column("offset").to_numpy()[rows] + inner, pa.int32())], names=["string", "stretch", "start"])
+    return run
+
+
 def repeated_starts(slices: list[tuple[int, int, bytes]], length: int) -> list[np.ndarray]:
     """For each slice, which of its starting points begin a string of ``length`` bytes that another slice holds too.
 
@@ -233,6 +250,17 @@ def _same_text(left: str, right: str) -> Column:
     return F.col(f"{left}.id").eqNullSafe(F.col(f"{right}.id")) & (F.col(f"{left}.print") == F.col(f"{right}.print"))
 
 
+def _counted(slices: DataFrame, length: int) -> DataFrame:
+    """What ``_match`` finds, by counting strings; any number of ``slices`` may share a core."""
+    slices = _stored(slices)
+    cores = _stored(slices.groupBy("core").count().where("count > 1").select("core"))
+    strings = _stored(slices.join(cores, "core", "left_semi").mapInArrow(
+        _strings(length), "string binary, stretch binary, start int"))
+    often = _stored(strings.groupBy("string").count().where("count > 1").select("string"))
+    # Any two strings of a stretch overlap in their anchor, so the first and the last tell all that they cover.
+    return strings.join(often, "string", "left_semi").groupBy("stretch").agg(F.min("start").alias("low"), F.max("start").alias("high"))
+
+
 def remove_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(id_col, n_bytes, spans, kept)`` for every row of ``docs``.
 
@@ -257,14 +285,19 @@ def remove_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", t
         F.count(F.lit(1)).alias("n"), F.min(F.struct("print", "id", "at", "first", "last")).alias("one")))
     repeated = kinds.where("n > 1").select("stretch", F.lit(0).alias("low"), (F.col("one.last") - F.col("one.first")).cast("int").alias("high"))
 
-    # One copy of each stretch whose anchor also has others.
-    contested = kinds.join(kinds.groupBy("anchor").count().where("count > 1"), "anchor", "left_semi")
-    asked = contested.select("one.*", "stretch").groupBy("id", "print").agg(
-        F.collect_list(F.struct("stretch", "at", "first", "last")).alias("asked"))
-    slices = texts.alias("t").join(asked.alias("a"), _same_text("t", "a")).select("t.text", "asked").mapInArrow(
-        _slices(length), "core binary, stretch binary, offset int, lead int, starts int, bytes binary")
-    partial = slices.repartition("core").sortWithinPartitions("core").mapInArrow(
+    def slices(anchors: DataFrame) -> DataFrame:
+        """One copy of each stretch around ``anchors``, in slices."""
+        asked = kinds.join(anchors, "anchor", "left_semi").select("one.*", "stretch").groupBy("id", "print").agg(
+            F.collect_list(F.struct("stretch", "at", "first", "last")).alias("asked"))
+        return texts.alias("t").join(asked.alias("a"), _same_text("t", "a")).select("t.text", "asked").mapInArrow(
+            _slices(length), "core binary, stretch binary, offset int, lead int, starts int, bytes binary")
+
+    contested = _stored(kinds.groupBy("anchor").count().where("count > 1"))
+    partial = slices(contested.where(F.col("count") <= MOST_ALIKE)).repartition("core").sortWithinPartitions("core").mapInArrow(
         _match(length), "stretch binary, low int, high int")
+    crowded = contested.where(F.col("count") > MOST_ALIKE)
+    if not crowded.isEmpty():
+        partial = partial.unionByName(_counted(slices(crowded), length))
 
     hits = repeated.unionByName(partial)
     spans = shared.join(hits, "stretch").groupBy("id", "print").agg(F.collect_set(F.struct(

@@ -187,18 +187,42 @@ def test_suffix_array():
                 assert suffix_array(np.array(symbols, np.int64)) == sorted(range(len(symbols)), key=lambda i: symbols[i:])
 
 
-def test_remove_repeats(docs):
-    raw = [(r.text or "").encode() for r in docs.collect()]
-    seen = Counter(t[i:i + 400] for t in raw for i in range(len(t) - 399))
+def _without_repeats(raw, length=400):
+    """The length of each text and what is left of it, by brute force."""
+    seen = Counter(t[i:i + length] for t in raw for i in range(len(t) - length + 1))
     expected = []
     for text in raw:
         gone = np.zeros(len(text), bool)
-        for i in range(len(text) - 399):
-            if seen[text[i:i + 400]] > 1:
-                gone[i:i + 400] = True
+        for i in range(len(text) - length + 1):
+            if seen[text[i:i + length]] > 1:
+                gone[i:i + length] = True
         expected.append((len(text), np.frombuffer(text, np.uint8)[~gone].tobytes()))
+    return sorted(expected)
+
+
+def test_remove_repeats(docs):
     got = [(r.n_bytes, bytes(r.kept)) for r in repeats.remove_repeats(docs).collect()]
-    assert sorted(got) == sorted(expected)
+    assert sorted(got) == _without_repeats([(r.text or "").encode() for r in docs.collect()])
+
+
+def test_a_widely_quoted_passage_does_not_meet_in_one_task(spark, monkeypatch):
+    match = repeats._match
+
+    def guarded(length):
+        run = match(length)
+
+        def checked(batches):
+            batches = list(batches)
+            cores = Counter(core for batch in batches for core in batch.column(0).to_pylist())
+            assert max(cores.values(), default=0) <= 10
+            yield from run(iter(batches))
+        return checked
+
+    monkeypatch.setattr(repeats, "_match", guarded)
+    monkeypatch.setattr(repeats, "MOST_ALIKE", 10, raising=False)
+    texts = [_words(20) + " " + PASSAGE + " " + _words(20) for _ in range(40)] + [LONG, LONG + " end", _words(9) + LONG]
+    found = repeats.remove_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).collect()
+    assert sorted((r.n_bytes, bytes(r.kept)) for r in found) == _without_repeats([t.encode() for t in texts])
 
 
 def test_languages_and_quality_on_held_out_rows(spark, sf_mid):
