@@ -2,8 +2,10 @@
 
 URLs are reduced to templates host by host.  Digits in a segment become ``#``.
 Then the tree of segments is walked from the root, and a branch is folded into
-``*`` where its parent has too many branches for them to be fixed names, or
-where its share of blocked pages can't be told from that of its siblings.  A
+``*`` where its share of blocked pages can't be told from that of its siblings.
+Where a parent has too many branches for them to be fixed names, those that no
+rule decides are folded too: into ``*`` if rules decide most of their siblings,
+else into ``?``, so that a few blocked sections say nothing about all others.  A
 template is rejected when its blocked share, smoothed towards ``prior``, reaches
 ``purity``.  Pages that no rule decides add to no share.
 """
@@ -49,13 +51,15 @@ def path_templates(paths: DataFrame, depth: int, most_names: int, least_labelled
         tree = tree.withColumn("name", F.try_element_at("left", F.lit(1)))
         branches = tree.groupBy("host", "template", "name").agg(F.sum("blocked").alias("b"), F.sum("allowed").alias("a"))
         parents = branches.groupBy("host", "template").agg(
-            F.count("name").alias("names"), F.sum("b").alias("all_b"), F.sum(F.col("a") + F.col("b")).alias("all_n"))
+            F.count("name").alias("names"), F.count(F.when(F.col("a") + F.col("b") > 0, F.col("name"))).alias("decided"), F.sum("b").alias("all_b"), F.sum(F.col("a") + F.col("b")).alias("all_n"))
         n, share = F.col("a") + F.col("b"), F.col("all_b") / F.greatest("all_n", F.lit(1))
         # Two standard errors, with one page of either kind added so that it is never zero.
         error = F.sqrt((F.col("all_b") + 1) * (F.col("all_n") - F.col("all_b") + 1) / F.pow(F.col("all_n") + 2, 2) / F.greatest(n, F.lit(1)))
         alike = (n >= least_labelled) & (F.col("all_n") > n) & (F.abs(F.col("b") / F.greatest(n, F.lit(1)) - share) <= 2 * error)
+        typical = F.col("decided") > F.greatest(F.lit(most_names), F.col("names") / 2)
         named = branches.join(parents, ["host", "template"]).select(
-            "host", "template", "name", F.when((F.col("names") > most_names) | alike, F.lit("*")).otherwise(F.col("name")).alias("new"))
+            "host", "template", "name", F.when(alike | (typical & (n < least_labelled)), F.lit("*")).when(
+                (F.col("names") > most_names) & (n == 0), F.lit("?")).otherwise(F.col("name")).alias("new"))
         joined = tree.alias("t").join(cut_lineage(named).alias("n"), (F.col("t.host") == F.col("n.host")) & (
             F.col("t.template") == F.col("n.template")) & F.col("t.name").eqNullSafe(F.col("n.name")))
         tree = cut_lineage(joined.select(

@@ -140,6 +140,26 @@ def test_url_filter(spark):
         ("net", "", None), ("x.org", "/fr/", "org/fr/")]
 
 
+@pytest.mark.parametrize("sections", [10, 49, 120])
+def test_blocked_sections_say_nothing_about_others_however_many(spark, sections):
+    # Made-up pages: two sections are blocked by rule, and no rule decides the others.
+    rules = [("block", "example.com", "/de/"), ("block", "example.com", "/at/")]
+    names = [f"{a}{b}x" for a in "abcdefghijkl" for b in "abcdefghij"][:sections]
+    for blocked in (15, 40):
+        urls = [f"http://example.com/{name}/{i}" for name in ("de", "at") for i in range(blocked)]
+        urls += [f"http://example.com/{name}/1" for name in names]
+        pages = spark.createDataFrame(list(enumerate(urls)), "page_id int, url string")
+        got = {r.page_id: r.verdict for r in url_filter.judge_urls(pages, rules).collect()}
+        assert [got[i] for i in range(len(urls))] == ["block"] * 2 * blocked + ["allow"] * sections
+
+
+def test_a_section_like_most_others_is_blocked_with_them(spark):
+    # Made-up pages: a rule blocks 100 sections by the start of their names, and one more looks the same.
+    urls = [f"http://example.com/u{a}{b}/1" for a in "abcdefghij" for b in "abcdefghij"] + ["http://example.com/vaa/1"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id int, url string")
+    assert {r.verdict for r in url_filter.judge_urls(pages, [("block", "example.com", "/u")]).collect()} == {"block"}
+
+
 ODD = ["<|endoftext|>a<|endoftext|>", "  a  b\n\n c\t", "aaaaaaaaaaa", "É́ ½ 漢字 😀", "I'll 's'S 12345", "\x1c a\xa0b"]
 
 
