@@ -4,7 +4,10 @@ A text is the vector of its letter trigrams, hashed into ``BUCKETS`` counts,
 weighted by inverse document frequency and scaled to length one.  Each
 language's training vectors are clustered, since one centroid would blur
 registers and topics.  A text gets the language of the centroid with the
-highest cosine, and is rejected where even that one is too far away.
+highest cosine, and is rejected where even that one is farther away than the
+language's own texts are.  Short and repetitive texts hold few of a language's
+trigrams and lie far from every centroid, so the limit depends on the variety of
+a text.  It is learned from the training texts, whole and thinned out.
 """
 
 from __future__ import annotations
@@ -24,6 +27,9 @@ BUCKETS = 2048
 CENTROIDS = 3
 SAMPLE_PER_LANGUAGE = 1500
 UNKNOWN = "und"
+LENGTHS = (8, 16, 32, 64, 128, 256, 512, 1024)
+FARTHEST = 0.01  # share of a language's training texts that may lie beyond its limit, before slack
+SLACK = 0.9  # texts unlike those learned from score less; other languages score far less
 
 
 @cache
@@ -61,13 +67,43 @@ def cluster(rows: np.ndarray, count: int, rounds: int = 12) -> np.ndarray:
     return centres
 
 
+def _thinned(counts: np.ndarray, length: int, random: np.random.Generator) -> np.ndarray:
+    """``length`` of the trigrams counted in ``counts``."""
+    drawn = random.choice(np.repeat(np.arange(BUCKETS), counts.astype(np.int64)), length, replace=False, shuffle=False)
+    return np.bincount(drawn, minlength=BUCKETS)
+
+
+def variety(rows: np.ndarray) -> np.ndarray:
+    """The class of each row of trigram counts by its number of different trigrams, two classes to an octave."""
+    return (2 * np.log2(np.maximum((rows > 0).sum(axis=1), 1))).astype(np.int64)
+
+
+def least_cosines(rows: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """For each class of ``variety``, the cosine to the nearest of ``centres`` that texts of their language reach.
+
+    ``rows`` are trigram counts of such texts.  Classes that none of them is in take the limit of the class below.
+    """
+    random, classes, cosines = np.random.default_rng(0), [], []
+    for length in (None, *LENGTHS):
+        some = rows if length is None else np.array([_thinned(row, length, random) for row in rows if row.sum() > length])
+        if len(some):
+            classes.append(variety(some))
+            cosines.append((_unit(some * weights) @ centres.T).max(axis=1))
+    classes, cosines, limits = np.concatenate(classes), np.concatenate(cosines), [0.0]
+    for k in range(2 * BUCKETS.bit_length()):
+        own = cosines[classes == k]
+        limits.append(SLACK * np.quantile(own, FARTHEST, method="lower") if len(own) else limits[-1])
+    return np.array(limits[1:])
+
+
 @dataclass
 class LanguageModel:
-    """Weights of the trigram buckets, centroids, and the language of each centroid."""
+    """Weights of the trigram buckets, centroids, the language of each centroid, and each language's least cosines."""
 
     weights: np.ndarray
     centroids: np.ndarray
     languages: list[str]
+    limits: dict[str, np.ndarray]
 
     def predict(self, counts: np.ndarray) -> tuple[list[str], np.ndarray]:
         """The nearest centroid's language and cosine for each row of trigram counts."""
@@ -76,6 +112,11 @@ class LanguageModel:
         cosines = _unit(counts * self.weights) @ self.centroids.T
         return [self.languages[k] for k in cosines.argmax(axis=1)], np.clip(cosines.max(axis=1), 0, 1)
 
+    def known(self, counts: np.ndarray, found: list[str], scores: np.ndarray) -> np.ndarray:
+        """Whether each row of trigram counts is as near to the language ``found`` as that language's texts are."""
+        return np.array([language in self.limits and score >= self.limits[language][k]
+                         for language, score, k in zip(found, scores, variety(counts))], bool)
+
 
 def _labelled(docs: DataFrame, text_col: str, label_col: str) -> DataFrame:
     return docs.select(F.col(f"`{text_col}`").cast("string").alias("text"), F.col(f"`{label_col}`").cast("string").alias("label"),
@@ -115,12 +156,13 @@ def fit_languages(docs: DataFrame, text_col: str = "text", label_col: str = "lan
     by_language: dict[str, list] = {}
     for label, vector in sample.select("label", "text").mapInArrow(vectors, "label string, vector binary").collect():
         by_language.setdefault(label, []).append(np.frombuffer(vector, np.float32))
-    centroids, languages = [], []
+    centroids, languages, limits = [], [], {}
     for label, counts in sorted(by_language.items()):
         found = cluster(_unit(np.array(counts) * weights), CENTROIDS)
         centroids += list(found)
         languages += [label] * len(found)
-    return LanguageModel(weights, np.array(centroids).reshape(-1, BUCKETS), languages)
+        limits[label] = least_cosines(np.array(counts), weights, found)
+    return LanguageModel(weights, np.array(centroids).reshape(-1, BUCKETS), languages, limits)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text",
@@ -129,20 +171,23 @@ def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc
 
     ``score`` is the cosine of the nearest centroid.  Texts that are NULL or have
     no letter are ``und`` with score 0.  They are rejected, as are texts whose
-    score is below ``least_cosine``.
+    score is below ``least_cosine`` or below what their language's texts of that
+    length reach.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches):
             for start in range(0, batch.num_rows, 1024):
                 part = batch.slice(start, 1024)
                 counts = [trigram_counts(t or "") for t in part.column("text").to_pylist()]
-                found, scores = model.predict(np.array([np.zeros(BUCKETS) if c is None else c for c in counts]))
+                rows = np.array([np.zeros(BUCKETS) if c is None else c for c in counts])
+                found, scores = model.predict(rows)
+                known = model.known(rows, found, scores)
                 languages = [UNKNOWN if c is None else f for c, f in zip(counts, found)]
                 scores = np.where([c is None for c in counts], 0.0, scores)
-                yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(languages, pa.string()), pa.array(scores, pa.float64())],
-                                                 names=["id", "language", "score"])
+                yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(languages, pa.string()), pa.array(scores, pa.float64()),
+                                                  pa.array(known)], names=["id", "language", "score", "known"])
 
     texts = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").cast("string").alias("text"))
-    found = texts.mapInArrow(run, f"id {texts.schema['id'].dataType.simpleString()}, language string, score double")
+    found = texts.mapInArrow(run, f"id {texts.schema['id'].dataType.simpleString()}, language string, score double, known boolean")
     return found.select(F.col("id").alias(id_col), "language", "score",
-                        ((F.col("language") == UNKNOWN) | (F.col("score") < least_cosine)).alias("rejected"))
+                        ((F.col("language") == UNKNOWN) | ~F.col("known") | (F.col("score") < least_cosine)).alias("rejected"))

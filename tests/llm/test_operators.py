@@ -256,6 +256,16 @@ def test_languages_and_quality_on_held_out_rows(spark, sf_mid):
     assert held_out.where("(score >= 0.3) = (quality = 1)").count() >= 0.9 * held_out.count()
 
 
+@pytest.mark.parametrize("unknown", ["de", "en"])
+def test_most_texts_of_a_language_never_learned_are_rejected(spark, sf_mid, unknown):
+    docs = spark.read.parquet(f"{sf_mid}/documents.parquet").where("length(text) >= 1000")
+    model = language.fit_languages(docs.where(f"doc_id % 3 != 1 and lang != '{unknown}'").select("doc_id", "text", "lang"))
+    found = language.identify_languages(docs.where("doc_id % 3 = 1"), model).join(docs.select("doc_id", "lang"), "doc_id")
+    other, own = found.where(f"lang = '{unknown}'"), found.where(f"lang != '{unknown}'")
+    assert other.where("rejected").count() >= 0.5 * other.count() > 0
+    assert own.where("rejected").count() <= 0.03 * own.count()
+
+
 def test_classifiers_without_letters_labels_or_rows(spark, docs):
     nothing = docs.where("false")
     model = language.fit_languages(nothing.select("doc_id", "text", "word"), label_col="word")
