@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlight.llm import bpe, decontamination, exact_dedup, language, license_scan, quality, repeats, simhash, token_file, url_filter
+from ledgerlight.llm import (bpe, centroids, decontamination, exact_dedup, filter_audit, language, license_scan, quality, repeats,
+                             simhash, token_file, url_filter)
 from ledgerlight.llm.text import ascii_lower
 from ledgerlight.session import run_folder
 
@@ -111,3 +112,15 @@ def token_file_contents(spark: SparkSession, data_dir: str) -> DataFrame:
     return token_file.read_token_file(spark, path).select(
         "doc_id", "start", (F.octet_length("ids") / token_file.ID_BYTES).cast("long").alias("n_tokens"),
         F.crc32("ids").alias("ids_crc32"))
+
+
+def filter_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters remove from each source, for every order of them."""
+    return filter_audit.filter_interactions(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's cluster and its squared distance from the centroid."""
+    return centroids.cluster_vectors(_table(spark, data_dir, "embeddings")).select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia",
+        _joined_sha256(F.col("centroid").cast("array<string>")).alias("centroid_sha256"))
