@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlight.llm import (bpe, centroids, decontamination, exact_dedup, filter_audit, language, license_scan, quality, repeats,
-                             simhash, token_file, url_filter)
+from ledgerlight.llm import (bpe, centroids, decontamination, exact_dedup, filter_audit, language, license_scan, quality, recompression,
+                             repeats, simhash, token_file, url_filter)
 from ledgerlight.llm.text import ascii_lower
 from ledgerlight.session import run_folder
 
@@ -124,3 +124,10 @@ def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return centroids.cluster_vectors(_table(spark, data_dir, "embeddings")).select(
         "vec_id", "cluster", "distance", "cluster_inertia", "inertia",
         _joined_sha256(F.col("centroid").cast("array<string>")).alias("centroid_sha256"))
+
+
+def repeated_word_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document stand in passages of 35 words found elsewhere, and a digest of the others."""
+    found = recompression.remove_passages(_table(spark, data_dir, "documents"), length=35)
+    return found.select("doc_id", "n_words", F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"]).alias("n_removed"),
+                        F.sha2("kept", 256).alias("kept_sha256"))
