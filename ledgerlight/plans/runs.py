@@ -11,9 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlight.functions.features import enrich
+from ledgerlight.functions.features import enrich, transaction_timestamp
 from ledgerlight.operators import graph, labels, marts, models
 from ledgerlight.operators.dedup import dedup_transactions
+from ledgerlight.operators.known_frauds import known_fraud_history as history_of
+from ledgerlight.operators.known_frauds import with_changes
 from ledgerlight.plans import jobs
 from ledgerlight.plans.reports import AS_OF, dedup_silver_of, silver_of
 from ledgerlight.session import join_path, run_folder
@@ -81,6 +83,17 @@ def label_history_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return parquet_scan(spark, extended)
 
 
+def known_fraud_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each transaction of both feeds, the frauds known on its card and merchant at that moment."""
+    columns = ["trans_num", "ingested_at", "cc_num", "merchant", "trans_date_trans_time"]
+    both = load_feed(spark, data_dir, TRAIN_FEED).select(*columns).unionByName(load_feed(spark, data_dir, HOLDOUT_FEED).select(*columns))
+    latest = dedup_transactions(both)
+    timed = latest.withColumn("transaction_timestamp", transaction_timestamp(latest))
+    path = join_path(run_folder(spark, "known-frauds"), "transactions")
+    parquet_overwrite(with_changes(timed, load_reports(spark, data_dir)), path)
+    return history_of(parquet_scan(spark, path))
+
+
 def corrected_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five marts over deduplicated transactions with labels corrected by the reports."""
     layers = jobs.Layers.under(run_folder(spark, "corrected"))
