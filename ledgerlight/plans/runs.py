@@ -11,12 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlight.functions.features import enrich, transaction_timestamp
+from ledgerlight.functions.features import enrich, transaction_timestamp, utc_date
 from ledgerlight.operators import graph, labels, marts, models
 from ledgerlight.operators.dedup import dedup_transactions
 from ledgerlight.operators.known_frauds import known_fraud_history as history_of
 from ledgerlight.operators.known_frauds import with_changes
 from ledgerlight.plans import jobs
+from ledgerlight.plans.mart_history import add_days, read_history
 from ledgerlight.plans.reports import AS_OF, dedup_silver_of, silver_of
 from ledgerlight.session import join_path, run_folder
 from ledgerlight.sources.files import parquet_overwrite, parquet_scan
@@ -103,6 +104,17 @@ def corrected_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.stack(jobs.gold_marts(spark, layers.silver, layers.gold))
 
 
+def daily_mart_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The marts of every day with arrivals: all days but the last are filled in at once, the last is added on its own."""
+    root = run_folder(spark, "mart-history")
+    lines, reports = load_feed(spark, data_dir), load_reports(spark, data_dir)
+    arrivals = lines.select(F.col("ingested_at").alias("at")).union(reports.select("reported_at"))
+    last_day = F.lit(arrivals.agg(F.max(utc_date("at"))).first()[0])
+    for is_part in (lambda day: day < last_day, lambda day: day == last_day):
+        add_days(spark, lines.where(is_part(utc_date("ingested_at"))), reports.where(is_part(utc_date("reported_at"))), root)
+    return read_history(spark, root)
+
+
 def fraud_model_train_eval(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on the training feed, store the model, report ROC AUC on the holdout feed."""
     model_path = join_path(run_folder(spark, "fraud-model"), "model")

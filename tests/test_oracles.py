@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from ledgerlight.operators import breakdowns, cards, dedup, distributions, known_frauds, labels, marts, merchants, quality
-from ledgerlight.plans import reports, runs
+from ledgerlight.plans import mart_history, reports, runs
 from tests.compare import assert_same, duck
 
 CASES = {
@@ -82,6 +82,7 @@ RUN_CASES = {
     "label_table": labels.LABEL_MERGE_SQL,
     "label_history_table": labels.LABEL_HISTORY_SQL,
     "corrected_marts": runs.CORRECTED_MARTS_SQL,
+    "daily_mart_history": mart_history.DAILY_MART_HISTORY_SQL,
     "known_fraud_history": known_frauds.KNOWN_FRAUD_HISTORY_SQL,
 }
 
