@@ -136,6 +136,11 @@ def _age_of(df: DataFrame, as_of) -> Column:
     return customer_age("dob", as_of)
 
 
+def number(df: DataFrame, c: str, kind: str = "double") -> Column:
+    """Column ``c`` as a number.  Where inference left a column as text, unreadable values become NULL."""
+    return F.col(c).try_cast(kind) if isinstance(df.schema[c].dataType, T.StringType) else F.col(c)
+
+
 def enrich(df: DataFrame, as_of: str | dt.date | None = None) -> DataFrame:
     """Append the five silver features to every row; all input columns pass through.
 
@@ -149,5 +154,5 @@ def enrich(df: DataFrame, as_of: str | dt.date | None = None) -> DataFrame:
         "transaction_hour": hour,
         "customer_age": _age_of(df, as_of),
         "is_night_transaction": night_flag(hour),
-        "distance_customer_merchant": haversine_km("lat", "long", "merch_lat", "merch_long"),
+        "distance_customer_merchant": haversine_km(*[number(df, c) for c in ("lat", "long", "merch_lat", "merch_long")]),
     })

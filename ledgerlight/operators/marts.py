@@ -14,7 +14,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlight.functions.features import age_group, distance_bucket
+from ledgerlight.functions.features import age_group, distance_bucket, number
 from ledgerlight.oracle import AGE_GROUP_SQL, DISTANCE_BUCKET_SQL, fraud_rate_sql, with_silver
 
 TOTAL = "total_transactions"
@@ -85,10 +85,10 @@ def stacked_marts(silver: DataFrame) -> DataFrame:
     pairs = F.array(*[
         F.struct(F.lit(name).alias("mart"),
                  (F.col(key) if expr is None else expr()).cast("string").alias("key"),
-                 (F.col("amt") if with_avg else F.lit(None).cast("double")).alias("amount"))
+                 (number(silver, "amt") if with_avg else F.lit(None).cast("double")).alias("amount"))
         for name, (key, expr, with_avg) in MARTS.items()
     ])
-    exploded = silver.select(F.col("is_fraud"), F.inline(pairs))
+    exploded = silver.select(number(silver, "is_fraud", "int").alias("is_fraud"), F.inline(pairs))
     out = exploded.groupBy("mart", "key").agg(
         F.count(F.lit(1)).alias(TOTAL),
         F.sum("is_fraud").cast("bigint").alias(FRAUDS),

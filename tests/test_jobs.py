@@ -6,6 +6,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ledgerlight.operators.marts import MARTS
@@ -123,6 +124,22 @@ def test_refresh_with_inferred_types_gives_the_same_marts(spark, scratch, odd_di
     assert declared == inferred
 
 
+def test_one_unreadable_value_changes_only_its_own_row(spark, scratch, odd_dir):
+    """Made-up unreadable numbers turn their inferred columns into text; the marts are those of a feed with NULLs instead."""
+    numbers = ["amt", "is_fraud", "lat", "long", "merch_lat", "merch_long"]
+    feed = spark.read.parquet(f"{odd_dir}/card_txns.parquet")
+    order = F.dense_rank().over(Window.orderBy("trans_num"))
+    marts = []
+    for name, broken in (("null", None), ("text", "n/a")):
+        rows = feed.withColumn("_n", order).withColumns({c: F.when(F.col("_n") == i + 1, F.lit(broken)).otherwise(F.col(c).cast("string"))
+                                                         for i, c in enumerate(numbers)}).drop("_n")
+        landing = os.path.join(scratch, name, "landing")
+        write_csv(rows, landing)
+        marts.append(jobs.refresh_layers(spark, landing, jobs.Layers.under(os.path.join(scratch, name)), "2026-01-01", schema=None))
+    rows = [sorted((r.mart, str(r["key"]), r.total_transactions, r.fraud_transactions, round(r.avg_amount or 0, 6)) for r in m.collect()) for m in marts]
+    assert rows[0] == rows[1]
+
+
 def test_files_with_other_column_order_fail(spark, scratch):
     for name, columns in (("a", ["state", "category"]), ("b", ["category", "state"])):
         write_csv(spark.createDataFrame([("NY", "travel")], columns), os.path.join(scratch, "landing", f"part={name}"))
