@@ -24,9 +24,10 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlight.llm.sieve import passes, sieve, unpacked, with_rows
 from ledgerlight.llm.suffix_array import suffix_array
 from ledgerlight.llm.text import keyed_texts, pieces
 from ledgerlight.session import run_folder
@@ -34,6 +35,7 @@ from ledgerlight.session import run_folder
 GRAM = 32
 WORD = 8
 SLICE = 64
+BLOCK_BYTES = 1 << 22
 POSITION_BITS = 28
 SYMBOLS_AT_ONCE = 400_000
 MOST_ALIKE = 4000
@@ -78,11 +80,14 @@ def _cut(length: int):
         for batch in pieces(batches):
             rows, places, digests = [], [], []
             for row, text in enumerate(batch.column("text").cast(pa.binary()).to_pylist()):
-                found = stretches(np.frombuffer(text, np.uint8), length)
-                for at, first, last, _ in zip(*(f.tolist() for f in found)):
-                    digests.append(_digest((at - first).to_bytes(4, "little"), text[first:last + length]))
-                rows += [row] * len(found[0])
-                places.append(np.stack(found))
+                # An anchor depends on its string alone, so blocks of a long text need only share whole strings.
+                for start in range(0, len(text) - length + 1, BLOCK_BYTES):
+                    at, first, last, anchor = stretches(np.frombuffer(text[start:start + BLOCK_BYTES + length - 1], np.uint8), length)
+                    found = np.stack((at + start, first + start, last + start, anchor))
+                    for at, first, last, _ in zip(*found.tolist()):
+                        digests.append(_digest((at - first).to_bytes(4, "little"), text[first:last + length]))
+                    rows += [row] * found.shape[1]
+                    places.append(found)
             if rows:
                 columns = np.concatenate(places, axis=1)
                 yield pa.RecordBatch.from_arrays(
@@ -95,9 +100,9 @@ def _cut(length: int):
 def _slices(length: int):
     """A task that fetches the stretches asked for in each text and cuts them into slices."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches):
+        for batch in pieces(batches, "packed"):
             found = []
-            for text, asked in zip(batch.column("text").cast(pa.binary()).to_pylist(), batch.column("asked").to_pylist()):
+            for text, asked in zip(unpacked(batch), batch.column("asked").to_pylist()):
                 for want in asked:
                     at, first, last = want["at"], want["first"], want["last"]
                     for number in range((at - last) // SLICE, (at - first) // SLICE + 1):
@@ -132,7 +137,7 @@ def repeated_starts(slices: list[tuple[int, int, bytes]], length: int) -> list[n
     A slice is ``(lead, starts, bytes)``: the bytes before the common alignment
     point, the number of starting points, and the bytes.
     """
-    whole = length // WORD - 1  # words that any string holds, however it lies
+    whole = (length - WORD + 1) // WORD  # words that any string holds, however it lies
     blocks, owners, valid = [], [], []
     for number, (lead, starts, data) in enumerate(slices):
         before = -lead % WORD
@@ -169,19 +174,20 @@ def repeated_starts(slices: list[tuple[int, int, bytes]], length: int) -> list[n
     shift = np.array([v[0] for v in valid])
     count = np.array([v[1] for v in valid])
     result = [np.zeros(v[1], bool) for v in valid]
-    following = np.append(words, np.uint64(0))
+    following = np.append(words, np.zeros(2, np.uint64))
     for left in range(WORD):  # bytes of the string before its first whole word
         start = inner[chosen] * WORD - left - shift[owner[chosen]]
         fits = (start >= 0) & (start < count[owner[chosen]])
         mine, group, start = chosen[fits], run[fits], start[fits]
-        after = following[mine + whole]
+        rest = [group]
         if left:
-            bits = np.uint64(8 * left)
-            rest = words[mine - 1] >> np.uint64(64) - bits | after << bits
-        else:
-            rest = after
-        by = np.lexsort((rest, group))
-        same = (group[by][1:] == group[by][:-1]) & (rest[by][1:] == rest[by][:-1])
+            rest.append(words[mine - 1] >> np.uint64(8 * (WORD - left)))
+        after = length - WORD * whole - left
+        for k in range(-(-after // WORD)):
+            unused = max(0, WORD * (k + 1) - after)
+            rest.append(following[mine + whole + k] << np.uint64(8 * unused))
+        by = np.lexsort(rest)
+        same = np.logical_and.reduce([r[by][1:] == r[by][:-1] for r in rest])
         for k in by[np.r_[same, False] | np.r_[False, same]]:
             result[owner[mine[k]]][start[k]] = True
     return result
@@ -219,24 +225,23 @@ def _match(length: int):
     return run
 
 
-def _strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in pieces(batches):
-        kept, spans = [], []
-        for text, found in zip(batch.column("text").cast(pa.binary()).to_pylist(), batch.column("found").to_pylist()):
-            merged: list[list[int]] = []
-            for span in sorted((s["start"], s["end"]) for s in found or ()):
-                if merged and span[0] <= merged[-1][1]:
-                    merged[-1][1] = max(merged[-1][1], span[1])
-                else:
-                    merged.append(list(span))
-            ends = [0, *(e for _, e in merged)]
-            starts = [*(s for s, _ in merged), len(text)]
-            kept.append(b"".join(text[a:b] for a, b in zip(ends, starts)))
-            spans.append([{"start": s, "end": e} for s, e in merged])
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("id"), pa.array([len(t) for t in batch.column("text").cast(pa.binary()).to_pylist()], pa.int64()),
-             pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))), pa.array(kept, pa.binary())],
-            names=["id", "n_bytes", "spans", "kept"])
+def _stripped(ids: pa.Array, texts: list[bytes], found: list[list[dict] | None]) -> pa.RecordBatch:
+    kept, spans = [], []
+    for text, places in zip(texts, found):
+        merged: list[list[int]] = []
+        for span in sorted((s["start"], s["end"]) for s in places or ()):
+            if merged and span[0] <= merged[-1][1]:
+                merged[-1][1] = max(merged[-1][1], span[1])
+            else:
+                merged.append(list(span))
+        ends = [0, *(e for _, e in merged)]
+        starts = [*(s for s, _ in merged), len(text)]
+        kept.append(b"".join(text[a:b] for a, b in zip(ends, starts)))
+        spans.append([{"start": s, "end": e} for s, e in merged])
+    return pa.RecordBatch.from_arrays(
+        [ids, pa.array([len(t) for t in texts], pa.int64()),
+         pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))), pa.array(kept, pa.binary())],
+        names=["id", "n_bytes", "spans", "kept"])
 
 
 def _stored(df: DataFrame) -> DataFrame:
@@ -246,10 +251,6 @@ def _stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def _same_text(left: str, right: str) -> Column:
-    return F.col(f"{left}.id").eqNullSafe(F.col(f"{right}.id")) & (F.col(f"{left}.print") == F.col(f"{right}.print"))
-
-
 def _counted(slices: DataFrame, length: int) -> DataFrame:
     """What ``_match`` finds, by counting strings; any number of ``slices`` may share a core."""
     slices = _stored(slices)
@@ -287,9 +288,9 @@ def remove_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", t
 
     def slices(anchors: DataFrame) -> DataFrame:
         """One copy of each stretch around ``anchors``, in slices."""
-        asked = kinds.join(anchors, "anchor", "left_semi").select("one.*", "stretch").groupBy("id", "print").agg(
-            F.collect_list(F.struct("stretch", "at", "first", "last")).alias("asked"))
-        return texts.alias("t").join(asked.alias("a"), _same_text("t", "a")).select("t.text", "asked").mapInArrow(
+        asked = _stored(kinds.join(anchors, "anchor", "left_semi").select("one.*", "stretch").groupBy("id", "print").agg(
+            F.collect_list(F.struct("stretch", "at", "first", "last")).alias("asked")))
+        return with_rows(texts, asked, sieve(asked, "print")).select("packed", "asked").mapInArrow(
             _slices(length), "core binary, stretch binary, offset int, lead int, starts int, bytes binary")
 
     contested = _stored(kinds.groupBy("anchor").count().where("count > 1"))
@@ -300,7 +301,19 @@ def remove_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", t
         partial = partial.unionByName(_counted(slices(crowded), length))
 
     hits = repeated.unionByName(partial)
-    spans = shared.join(hits, "stretch").groupBy("id", "print").agg(F.collect_set(F.struct(
-        (F.col("first") + F.col("low")).alias("start"), (F.col("first") + F.col("high") + length).alias("end"))).alias("found"))
-    return texts.alias("t").join(spans.alias("s"), _same_text("t", "s"), "left").select("t.id", "t.text", "found").mapInArrow(
-        _strip, f"id {kind}, n_bytes long, spans array<struct<start: long, end: long>>, kept binary").withColumnRenamed("id", id_col)
+    found = _stored(shared.join(hits, "stretch").groupBy("id", "print").agg(F.collect_set(F.struct(
+        (F.col("first") + F.col("low")).alias("start"), (F.col("first") + F.col("high") + length).alias("end"))).alias("found")))
+    listed = sieve(found, "print")
+
+    def untouched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in pieces(batches):
+            batch = batch.filter(pa.array(~passes(listed, batch.column("print").to_numpy())))
+            yield _stripped(batch.column("id"), batch.column("text").cast(pa.binary()).to_pylist(), [None] * batch.num_rows)
+
+    def touched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in pieces(batches, "packed"):
+            yield _stripped(batch.column("id"), unpacked(batch), batch.column("found").to_pylist())
+
+    columns = f"id {kind}, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
+    return texts.mapInArrow(untouched, columns).unionByName(
+        with_rows(texts, found, listed, "left").select("id", "packed", "found").mapInArrow(touched, columns)).withColumnRenamed("id", id_col)

@@ -225,6 +225,15 @@ def test_remove_repeats(docs):
     assert sorted(got) == _without_repeats([(r.text or "").encode() for r in docs.collect()])
 
 
+def test_remove_repeats_in_blocks_and_of_any_length(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "BLOCK_BYTES", 1000)  # all longer texts are worked through in several blocks
+    texts = [PASSAGE[:401] + _words(30), _words(30) + PASSAGE[:401], _words(9) + PASSAGE[:409] + _words(9), PASSAGE[1:412], LONG, "x" + LONG[500:]]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string").repartition(2)
+    for length in (400, 403, 407):
+        got = [(r.n_bytes, bytes(r.kept)) for r in repeats.remove_repeats(rows, length).collect()]
+        assert sorted(got) == _without_repeats([t.encode() for t in texts], length)
+
+
 def test_a_widely_quoted_passage_does_not_meet_in_one_task(spark, monkeypatch):
     match = repeats._match
 
