@@ -66,12 +66,10 @@ class WordMemory:
         """A mapping that holds every word of ``texts``."""
         if len(self.young) > REMEMBERED_WORDS:
             self.old, self.young = self.young, {}
-        missing = []
-        for word in set().union(*texts) - self.young.keys():
-            if (found := self.old.get(word)) is None:
-                missing.append(word)
-            else:
-                self.young[word] = found
+        unknown = set().union(*texts) - self.young.keys()
+        again = unknown & self.old.keys()
+        self.young.update(zip(again, map(self.old.__getitem__, again)))
+        missing = list(unknown - again)
         for start in range(0, len(missing), WORDS_AT_ONCE):
             part = missing[start:start + WORDS_AT_ONCE]
             self.young.update(zip(part, self.encode(part)))

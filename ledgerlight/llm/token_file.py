@@ -32,7 +32,10 @@ from ledgerlight.llm.text import WordMemory, keyed_texts, pieces
 BLOCK_IDS = 1 << 16
 ID_BYTES = 4
 # Latin letters, digits and signs: composed already, and in lower case the same to every library.
-PLAIN_WORD = re.compile(r"[!-~\u00A1-\u02FF]+")
+PLAIN_WORDS = re.compile(r"^[!-~\u00A1-\u02FF]+$", re.MULTILINE)
+
+CONTROLS = "\x1c\x1d\x1e\x1f"  # white space to Python, but not to Unicode
+ODD_WORDS = re.compile(rf"[\S{CONTROLS}]+")
 
 
 def pack_block(ids: np.ndarray) -> list[bytes]:
@@ -64,8 +67,9 @@ class WordEncoder:
 
     Valid for tokenizers that drop white space and never join words across it.
     Most of the library's time goes into preparing words, not into merging.  So
-    plain words are lower-cased and cut here, and the library's model merges
-    each piece once; all other words take the library's whole path.
+    plain words are lower-cased and cut here, thousands at once, and the
+    library's model merges each piece once; all other words take the library's
+    whole path.
     """
 
     def __init__(self, spec: str):
@@ -74,31 +78,50 @@ class WordEncoder:
         self.tokenizer, self.memory, self.merged = Tokenizer.from_str(spec), WordMemory(self._pack), WordMemory(self._merge)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.model = self.tokenizer.model
-        self.split = re.compile(r"[\S\x1c-\x1f]+").findall  # these four controls are no white space to Unicode
         spec = json.loads(spec)
-        self.cut, self.special = piece_pattern(spec), [t["content"] for t in spec["added_tokens"]]
-        self.in_bytes = dict(enumerate(byte_characters()))
+        self.special, pattern, suffix = [t["content"] for t in spec["added_tokens"]], piece_pattern(spec), spec["model"]["end_of_word_suffix"]
+        self.cut = regex.compile(f"(?:{pattern.pattern})|\n") if pattern and suffix else None
+        if self.cut:
+            # The model alone: pieces come written byte by byte, with spaces between them.
+            self.merger = Tokenizer.from_str(json.dumps(spec | {
+                "added_tokens": [], "normalizer": None, "post_processor": None, "truncation": None, "padding": None,
+                "pre_tokenizer": {"type": "WhitespaceSplit"}}))
+            vocabulary = spec["model"]["vocab"]
+            self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
+            self.ends[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
+            self.in_bytes = dict(enumerate(byte_characters())) | {ord(" "): " "}
 
     def _merge(self, parts: list[str]) -> list[bytes]:
-        """The ids of each piece, written byte by byte as the vocabulary has it."""
-        written = (p if p.isascii() else p.encode().decode("latin-1").translate(self.in_bytes) for p in parts)
-        return [array("I", [t.id for t in self.model.tokenize(p)]).tobytes() for p in written]
-
-    def _is_plain(self, word: str) -> bool:
-        return self.cut is not None and PLAIN_WORD.fullmatch(word) is not None and not any(s in word for s in self.special)
+        """The ids of each piece; its last one ends a word to the model."""
+        text = " ".join(parts)
+        if not text.isascii():
+            text = text.encode().decode("latin-1").translate(self.in_bytes)
+        ids = np.array(self.merger.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+        ends = ((np.flatnonzero(self.ends[ids]) + 1) * ID_BYTES).tolist()
+        if len(ends) != len(parts):
+            raise ValueError("the vocabulary lacks characters, so pieces can't be told apart")
+        packed = ids.tobytes()
+        return [packed[a:b] for a, b in zip([0, *ends], ends)]
 
     def _pack(self, words: list[str]) -> list[bytes]:
-        parts = {w: self.cut.findall(w.lower()) for w in words if self._is_plain(w)}
-        known = self.merged.known(list(parts.values()))
-        packed = {w: b"".join([known[p] for p in found]) for w, found in parts.items()}
-        others = [w for w in words if w not in parts]
+        plain = PLAIN_WORDS.findall("\n".join(words)) if self.cut else []
+        text = "\n".join(plain)
+        if any(s in text for s in self.special):
+            plain = [w for w in plain if not any(s in w for s in self.special)]
+            text = "\n".join(plain)
+        parts = self.cut.findall(text.lower()) if plain else []
+        known = self.merged.known([parts])
+        known["\n"] = b"\n"
+        breaks = [-1, *(i for i, p in enumerate(parts) if p == "\n"), len(parts)]
+        ids = list(map(known.__getitem__, parts))
+        packed = {w: b"".join(ids[a + 1:b]) for w, a, b in zip(plain, breaks, breaks[1:])}
+        others = [w for w in words if w not in packed]
         packed |= {w: np.array(found.ids, "<u4").tobytes()
                    for w, found in zip(others, self.tokenizer.encode_batch(others, add_special_tokens=False))}
         return [packed[w] for w in words]
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        split = [self.split(t) for t in texts]
+        split = [ODD_WORDS.findall(t) if any(c in t for c in CONTROLS) else t.split() for t in texts]
         known = self.memory.known(split)
         return [b"".join(map(known.__getitem__, words)) for words in split]
 
