@@ -23,7 +23,7 @@ windows have equal anchors:
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cached_property, lru_cache
+from functools import lru_cache
 from hashlib import blake2b
 
 import numpy as np
@@ -38,7 +38,8 @@ from ledgerlight.session import run_folder
 ROUNDS = 3
 ANCHOR_BITS = 1 << 27
 BLOCK_WORDS = 1 << 20
-FACTOR = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
+FACTORS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)  # odd, so each has an inverse modulo 2**64
+LONG_WORD = 256
 
 
 def _mixed(values: np.ndarray) -> np.ndarray:
@@ -47,37 +48,37 @@ def _mixed(values: np.ndarray) -> np.ndarray:
     return values ^ values >> np.uint64(32)
 
 
-@lru_cache(maxsize=1)
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first ``size`` powers of ``FACTOR`` and of its inverse, modulo 2**64."""
-    return tuple(np.cumprod(np.full(size, f, np.uint64)) for f in (FACTOR, pow(FACTOR, -1, 1 << 64)))
+@lru_cache(maxsize=6)
+def _powers(factor: int, size: int) -> np.ndarray:
+    """The first powers of ``factor`` modulo 2**64."""
+    return np.cumprod(np.full(size, factor, np.uint64))
 
 
-class Words:
-    """The words of several texts in a row, with hashes of any run of them."""
+class Sums:
+    """Hashes of any run of ``values``, from running sums of the values times the powers of ``factor``."""
 
-    def __init__(self, texts: list[list[bytes]]):
-        self.data = b" ".join(w for words in texts for w in words) + b" "
-        self.ends = np.flatnonzero(np.frombuffer(self.data, np.uint8) == 32)
-        self.starts = np.r_[0, self.ends[:-1] + 1]
+    def __init__(self, values: np.ndarray, factor: int):
+        size = 1 << len(values).bit_length()
+        self.sums = np.r_[np.uint64(0), np.cumsum(values * _powers(factor, size)[:len(values)])]
+        self.inverse = _powers(pow(factor, -1, 1 << 64), size)
 
-    @cached_property
-    def sums(self) -> np.ndarray:
-        """The running sum of all letters, each times the power of its place."""
-        letters = np.frombuffer(self.data, np.uint8) + np.uint64(1)
-        return np.r_[np.uint64(0), np.cumsum(letters * _powers(1 << len(letters).bit_length())[0][:len(letters)])]
+    def hashes(self, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+        return _mixed((self.sums[end] - self.sums[first]) * self.inverse[first])
 
-    def names(self, first: np.ndarray, last: np.ndarray) -> np.ndarray:
-        """A hash of the words ``first`` to ``last`` (included), for each pair of them."""
-        a = self.starts[first]
-        inverse = _powers(1 << len(self.data).bit_length())[1]
-        return _mixed((self.sums[self.ends[last]] - self.sums[a]) * inverse[a])
 
-    def digests(self, first: np.ndarray, last: np.ndarray) -> np.ndarray:
-        """Digests of the words ``first`` to ``last`` (included)."""
-        data = self.data
-        return np.frombuffer(b"".join([blake2b(data[a:b], digest_size=8).digest() for a, b in zip(
-            self.starts[first].tolist(), self.ends[last].tolist())]), "<i8")
+class Words:
+    """The words of several texts in a row, by hash, with hashes of any run of them."""
+
+    def __init__(self, texts: list[list[bytes]]):
+        data = b" ".join(map(b" ".join, texts)) + b" "
+        letters = np.frombuffer(data, np.uint8)
+        ends = np.flatnonzero(letters == 32)
+        starts = np.r_[0, ends[:-1] + 1]
+        self.single = Sums(letters + np.uint64(1), FACTORS[0]).hashes(starts, ends)
+        # Such sums can't tell some very long regular words apart; a digest can.
+        for word in np.flatnonzero(ends - starts > LONG_WORD):
+            self.single[word] = int.from_bytes(blake2b(data[starts[word]:ends[word]], digest_size=8).digest())
+        self.names, self.digests = (Sums(self.single, f) for f in FACTORS[1:])
 
 
 def stretches(words: Words, windows: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -85,15 +86,14 @@ def stretches(words: Words, windows: np.ndarray, length: int) -> tuple[np.ndarra
 
     A stretch of equal windows, inside a long run of one word, is given twice.
     """
-    every = np.arange(len(words.starts))
-    single = words.names(every, every)
+    single = words.single
     joined = single[1:] == single[:-1]  # runs come first
     kept = _mixed(single[:-1] * np.uint64(3) + single[1:] * np.uint64(5))
     first, last = windows.copy(), windows + length - 1  # with no symbol inside, the window stands for itself
     seams = np.r_[0, 0, np.cumsum(~joined)]
     inside = seams[windows + length] - seams[windows + 1]
     run = inside == 0
-    run_start = np.maximum.accumulate(np.where(np.r_[True, ~joined], every, 0))
+    run_start = np.maximum.accumulate(np.where(np.r_[True, ~joined], np.arange(len(single)), 0))
     first[run] = last[run] = run_start[windows[run]]
     left = np.flatnonzero(inside > 1)
     for bits in range(ROUNDS, -1, -1):
@@ -108,7 +108,7 @@ def stretches(words: Words, windows: np.ndarray, length: int) -> tuple[np.ndarra
         found = a < b
         a, b, where = a[found], b[found], left[found]
         # The longest wins, then the smallest name, then the leftmost.
-        order = ((length - (high - low)).astype(np.uint64) << np.uint64(48)) | words.names(low, high) >> np.uint64(16)
+        order = ((length - (high - low)).astype(np.uint64) << np.uint64(48)) | words.names.hashes(low, high + 1) >> np.uint64(16)
         best = a.copy()
         for step in range(1, int((b - a).max(initial=0))):
             more = np.flatnonzero(a + step < b)
@@ -121,7 +121,7 @@ def stretches(words: Words, windows: np.ndarray, length: int) -> tuple[np.ndarra
     end = np.r_[begin[1:], len(windows)] - 1
     twice = np.repeat(np.arange(len(begin)), np.where(run[begin] & (end > begin), 2, 1))
     begin, end = begin[twice], end[twice]
-    return windows[begin], windows[end], words.names(first[begin], last[begin]).view(np.int64)
+    return windows[begin], windows[end], words.names.hashes(first[begin], last[begin] + 1).view(np.int64)
 
 
 def _parse(length: int, shared: np.ndarray | None):
@@ -154,7 +154,7 @@ def _parse(length: int, shared: np.ndarray | None):
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id").take(row), batch.column("print").take(row),
                  pa.array(np.array(before)[owner] + first - begins[owner]), pa.array((last - first).astype(np.int32)),
-                 pa.array(anchor), pa.array(words.digests(first, last + length - 1))],
+                 pa.array(anchor), pa.array(words.digests.hashes(first, last + length).view(np.int64))],
                 names=["id", "print", "first", "more", "anchor", "stretch"])
     return run
 
@@ -171,7 +171,7 @@ def _windows(length: int):
                 start = np.array([a["first"] for a in asked])[rows] + offset
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.array([a["anchor"] for a in asked])[rows]), pa.array(np.array([a["stretch"] for a in asked])[rows]),
-                     pa.array(offset.astype(np.int32)), pa.array(words.digests(start, start + length - 1))],
+                     pa.array(offset.astype(np.int32)), pa.array(words.digests.hashes(start, start + length).view(np.int64))],
                     names=["anchor", "stretch", "offset", "window"])
     return run
 
