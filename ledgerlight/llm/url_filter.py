@@ -3,9 +3,10 @@
 URLs are reduced to templates host by host.  Digits in a segment become ``#``.
 Then the tree of segments is walked from the root, and a branch is folded into
 ``*`` where its share of blocked pages can't be told from that of its siblings.
-Where a parent has too many branches for them to be fixed names, those that no
-rule decides are folded too: into ``*`` if rules decide most of their siblings,
-else into ``?``, so that a few blocked sections say nothing about all others.  A
+Branches that rules decide for few pages or none are folded into ``*`` too if
+most of their siblings are surely blocked, going by the lower bound of that
+share.  Otherwise those that no rule decides become ``?``, so that a few blocked
+sections say nothing about all others, however many there are.  A
 template is rejected when its blocked share, smoothed towards ``prior``, reaches
 ``purity``.  Pages that no rule decides add to no share.
 """
@@ -38,7 +39,7 @@ def longest_rule(host: Column, path: Column, rules: list[tuple[str, str, str]])
                                F.struct(F.lit(v).alias("verdict"), F.lit(h + p).alias("rule"))) for v, h, p in ordered])
 
 
-def path_templates(paths: DataFrame, depth: int, most_names: int, least_labelled: int) -> DataFrame:
+def path_templates(paths: DataFrame, depth: int, least_labelled: int) -> DataFrame:
     """Add ``template`` to rows of ``(host, shape, blocked, allowed)``, one per host and shape.
 
     ``shape`` is the list of segments; those beyond ``depth`` make up one last segment.
@@ -51,15 +52,18 @@ def path_templates(paths: DataFrame, depth: int, most_names: int, least_labelled
         tree = tree.withColumn("name", F.try_element_at("left", F.lit(1)))
         branches = tree.groupBy("host", "template", "name").agg(F.sum("blocked").alias("b"), F.sum("allowed").alias("a"))
         parents = branches.groupBy("host", "template").agg(
-            F.count("name").alias("names"), F.count(F.when(F.col("a") + F.col("b") > 0, F.col("name"))).alias("decided"), F.sum("b").alias("all_b"), F.sum(F.col("a") + F.col("b")).alias("all_n"))
+            F.count("name").alias("names"), F.count(F.when(F.col("b") > F.col("a"), F.col("name"))).alias("blocked_names"),
+            F.sum("b").alias("all_b"), F.sum(F.col("a") + F.col("b")).alias("all_n"))
         n, share = F.col("a") + F.col("b"), F.col("all_b") / F.greatest("all_n", F.lit(1))
         # Two standard errors, with one page of either kind added so that it is never zero.
         error = F.sqrt((F.col("all_b") + 1) * (F.col("all_n") - F.col("all_b") + 1) / F.pow(F.col("all_n") + 2, 2) / F.greatest(n, F.lit(1)))
         alike = (n >= least_labelled) & (F.col("all_n") > n) & (F.abs(F.col("b") / F.greatest(n, F.lit(1)) - share) <= 2 * error)
-        typical = F.col("decided") > F.greatest(F.lit(most_names), F.col("names") / 2)
+        # The lower end of the share of blocked branches, again two standard errors away (Wilson's interval).
+        k, names = F.col("blocked_names"), F.greatest("names", F.lit(1))
+        surely = (k + 2 - 2 * F.sqrt(k * (names - k) / names + 1)) / (names + 4)
         named = branches.join(parents, ["host", "template"]).select(
-            "host", "template", "name", F.when(alike | (typical & (n < least_labelled)), F.lit("*")).when(
-                (F.col("names") > most_names) & (n == 0), F.lit("?")).otherwise(F.col("name")).alias("new"))
+            "host", "template", "name", F.when(alike | ((surely > 0.5) & (n < least_labelled)), F.lit("*")).when(
+                n == 0, F.lit("?")).otherwise(F.col("name")).alias("new"))
         joined = tree.alias("t").join(cut_lineage(named).alias("n"), (F.col("t.host") == F.col("n.host")) & (
             F.col("t.template") == F.col("n.template")) & F.col("t.name").eqNullSafe(F.col("n.name")))
         tree = cut_lineage(joined.select(
@@ -70,8 +74,7 @@ def path_templates(paths: DataFrame, depth: int, most_names: int, least_labelled
 
 
 def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]] = RULES, id_col: str = "page_id", url_col: str = "url",
-               purity: float = 0.9, prior: float = 0.2, weight: float = 5.0, depth: int = 4, most_names: int = 50,
-               least_labelled: int = 20) -> DataFrame:
+               purity: float = 0.9, prior: float = 0.2, weight: float = 5.0, depth: int = 4, least_labelled: int = 20) -> DataFrame:
     """``(id_col, host, path, rule, verdict, template, blocked_share)`` for every row of ``pages``.
 
     ``verdict`` is that of the longest fitting rule; where none fits, ``block``
@@ -88,7 +91,7 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]] = RULES, id_c
     blocked = F.col("found.verdict") == "block"
     shapes = cut_lineage(judged.groupBy("host", "shape").agg(
         F.count(F.when(blocked, 1)).alias("blocked"), F.count(F.when(~blocked, 1)).alias("allowed")))
-    tree = path_templates(shapes, depth, most_names, least_labelled)
+    tree = path_templates(shapes, depth, least_labelled)
     templates = tree.groupBy("host", "template").agg(
         ((F.sum("blocked") + prior * weight) / (F.sum(F.col("blocked") + F.col("allowed")) + weight)).alias("blocked_share"))
     shares = cut_lineage(tree.select("host", "shape", "template").join(templates, ["host", "template"]))

@@ -160,6 +160,16 @@ def test_a_section_like_most_others_is_blocked_with_them(spark):
     assert {r.verdict for r in url_filter.judge_urls(pages, [("block", "example.com", "/u")]).collect()} == {"block"}
 
 
+@pytest.mark.parametrize("blocked, verdict", [(2, "allow"), (30, "block"), (50, "block"), (51, "block"), (80, "block")])
+def test_no_number_of_sections_turns_a_verdict(spark, blocked, verdict):
+    # Made-up pages: all sections but one are blocked by rule.  What counts is how sure their share is.
+    names = [f"u{a}{b}" for a in "abcdefghij" for b in "abcdefghij"][:blocked]
+    urls = [f"http://example.com/{name}/{i}" for name in names for i in range(40)] + ["http://example.com/vaa/1"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id int, url string")
+    got = {r.page_id: r.verdict for r in url_filter.judge_urls(pages, [("block", "example.com", "/u")]).collect()}
+    assert got[len(urls) - 1] == verdict
+
+
 ODD = ["<|endoftext|>a<|endoftext|>", "  a  b\n\n c\t", "aaaaaaaaaaa", "É́ ½ 漢字 😀", "I'll 's'S 12345", "\x1c a\xa0b"]
 
 
