@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlight.functions.features import enrich, transaction_timestamp
 from ledgerlight.operators import breakdowns as bd
-from ledgerlight.operators import cards, distributions, labels, marts, merchants, quality
+from ledgerlight.operators import card_testing, cards, distributions, drivers, labels, marts, merchants, quality
 from ledgerlight.operators.dedup import dedup_transactions as _dedup
 from ledgerlight.operators.dedup import duplicate_report as _duplicate_report
 from ledgerlight.sources.tables import HOLDOUT_FEED, TRAIN_FEED, load_feed, load_reports
 
 AS_OF = "2026-01-01"
 TIME = "trans_date_trans_time"
+LAST_MONTHS = ("2025-09", "2025-10")
 
 
 def silver_of(spark: SparkSession, data_dir: str, table: str = TRAIN_FEED) -> DataFrame:
@@ -307,3 +308,12 @@ def loss_after_first_report(spark, data_dir):
     latest = _dedup(feed.drop("is_fraud"))
     return labels.loss_after_first_report(latest.withColumn("transaction_timestamp", transaction_timestamp(latest)), feed,
                                           load_reports(spark, data_dir))
+
+
+def card_testing_patterns(spark, data_dir):
+    return card_testing.card_testing_patterns(latest_of(spark, data_dir, "cc_num", TIME, "amt", "is_fraud"))
+
+
+def fraud_rate_drivers(spark, data_dir):
+    """The change from September to October 2025, the last two months of the training feed."""
+    return drivers.fraud_rate_drivers(silver_of(spark, data_dir), *LAST_MONTHS)

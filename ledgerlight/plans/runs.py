@@ -8,22 +8,27 @@ They are the end-to-end forms of the jobs in :mod:`ledgerlight.plans.jobs`.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlight.functions.features import enrich, transaction_timestamp, utc_date
-from ledgerlight.operators import graph, labels, marts, models
+from ledgerlight.operators import graph, hot_spots, labels, marts, models
 from ledgerlight.operators.dedup import dedup_transactions
 from ledgerlight.operators.known_frauds import known_fraud_history as history_of
 from ledgerlight.operators.known_frauds import with_changes
-from ledgerlight.plans import jobs
+from ledgerlight.plans import date_ranges, jobs
 from ledgerlight.plans.mart_history import add_days, read_history
-from ledgerlight.plans.reports import AS_OF, dedup_silver_of, silver_of
+from ledgerlight.plans.reports import AS_OF, dedup_silver_of, latest_of, silver_of
 from ledgerlight.session import join_path, run_folder
 from ledgerlight.sources.files import parquet_overwrite, parquet_scan
 from ledgerlight.sources.sinks import TableSink
 from ledgerlight.sources.tables import HOLDOUT_FEED, TRAIN_FEED, feed_path, load_feed, load_reports
 
+DATE_RANGES = [(dt.date(2025, 1, 1), dt.date(2025, 10, 31)), (dt.date(2025, 3, 15), dt.date(2025, 4, 14)),
+               (dt.date(2025, 10, 25), dt.date(2025, 10, 31))]
+
 
 def silver_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     root = run_folder(spark, "silver")
@@ -95,6 +100,23 @@ def known_fraud_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history_of(parquet_scan(spark, path))
 
 
+def fraud_hot_spots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Places around which fraud hits the most cards; transactions and card counts are stored as they are read again."""
+    root = run_folder(spark, "hot-spots")
+    paths = [join_path(root, name) for name in ("transactions", "cards")]
+    parquet_overwrite(latest_of(spark, data_dir, "cc_num", "merch_lat", "merch_long", "amt", "is_fraud"), paths[0])
+    transactions = parquet_scan(spark, paths[0])
+    parquet_overwrite(hot_spots.cards_around(transactions), paths[1])
+    return hot_spots.fraud_hot_spots(transactions, parquet_scan(spark, paths[1]))
+
+
+def marts_for_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five marts for ten months, for 31 days across two months and for one week, from daily summaries."""
+    root = run_folder(spark, "daily-summaries")
+    date_ranges.add_summaries(silver_of(spark, data_dir), root, "training")
+    return date_ranges.marts_for_date_ranges(spark, root, DATE_RANGES)
+
+
 def corrected_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five marts over deduplicated transactions with labels corrected by the reports."""
     layers = jobs.Layers.under(run_folder(spark, "corrected"))

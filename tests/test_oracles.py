@@ -8,7 +8,9 @@ from __future__ import annotations
 
 import pytest
 
-from ledgerlight.operators import breakdowns, cards, dedup, distributions, known_frauds, labels, marts, merchants, quality
+from ledgerlight.operators import (
+    breakdowns, card_testing, cards, dedup, distributions, drivers, hot_spots, known_frauds, labels, marts, merchants, quality,
+)
 from ledgerlight.plans import mart_history, reports, runs
 from tests.compare import assert_same, duck
 
@@ -70,6 +72,8 @@ CASES = {
     "card_merchant_affinity": merchants.CARD_MERCHANT_AFFINITY_SQL,
     "card_affinity_shift": merchants.CARD_AFFINITY_SHIFT_SQL,
     "merchant_first_fraud_lead": merchants.MERCHANT_FIRST_FRAUD_LEAD_SQL,
+    "card_testing_patterns": card_testing.CARD_TESTING_PATTERNS_SQL,
+    "fraud_rate_drivers": drivers.fraud_rate_drivers_sql(*reports.LAST_MONTHS),
     "loss_after_first_report": labels.LOSS_AFTER_FIRST_REPORT_SQL,
 }
 
@@ -83,6 +87,7 @@ RUN_CASES = {
     "label_history_table": labels.LABEL_HISTORY_SQL,
     "corrected_marts": runs.CORRECTED_MARTS_SQL,
     "daily_mart_history": mart_history.DAILY_MART_HISTORY_SQL,
+    "fraud_hot_spots": hot_spots.FRAUD_HOT_SPOTS_SQL,
     "known_fraud_history": known_frauds.KNOWN_FRAUD_HISTORY_SQL,
 }
 
