@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ledgerlight.llm.text import keyed_texts, words
 from ledgerlight.operators.components import cut_lineage
 
-ITEMS_PER_PASS = 2000
+WINDOWS_PER_PASS = 50_000
 
 
 def item_windows(benchmark: DataFrame, window: int, item_col: str, text_col: str) -> DataFrame:
@@ -49,7 +49,7 @@ def _occurrences(texts: DataFrame, known: list[str], window: int) -> DataFrame:
 
 def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = 10, id_col: str = "doc_id",
                    text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text",
-                   items_per_pass: int = ITEMS_PER_PASS) -> DataFrame:
+                   windows_per_pass: int = WINDOWS_PER_PASS) -> DataFrame:
     """``(id_col, n_words, spans, items)`` for every row of ``docs``.
 
     ``spans`` lists the places ``(start, end)`` of benchmark windows, counted in
@@ -59,25 +59,25 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = 10, id_c
     that repeat a key count as one.  Rows that repeat a document's key are
     reported together.
 
-    The benchmark is worked through ``items_per_pass`` items at a time, so the
-    word list that is sent to every task stays bounded whatever its size.
+    The benchmark is worked through ``windows_per_pass`` windows at a time, so
+    what is sent to every task stays bounded whatever the number of items and
+    their length.
     """
     texts = keyed_texts(docs, id_col, text_col)
-    items = benchmark.select(F.col(f"`{item_col}`").alias("item"), F.col(f"`{item_text_col}`").alias("text"))
-    passes = max(1, -(-items.count() // items_per_pass))
-    items = items.withColumn("pass", F.pmod(F.xxhash64("text"), F.lit(passes)))
+    windows = cut_lineage(item_windows(benchmark, window, item_col, item_text_col).groupBy("window").agg(
+        F.array_compact(F.collect_set("item")).alias("items")))
+    passes = max(1, -(-windows.count() // windows_per_pass))
+    share = F.pmod(F.xxhash64("window"), F.lit(passes))
     hits = None
     for number in range(passes):
-        found = _hits_of(texts, items.where(F.col("pass") == number), window)
+        found = _hits_of(texts, windows.where(share == number), window)
         hits = found if hits is None else hits.unionByName(found)
     return hits.groupBy("id").agg(
         F.max("n_words").alias("n_words"), F.array_sort(F.collect_set("span")).alias("spans"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items")).withColumnRenamed("id", id_col)
 
 
-def _hits_of(texts: DataFrame, items: DataFrame, window: int) -> DataFrame:
-    windows = cut_lineage(item_windows(items, window, "item", "text").groupBy("window").agg(
-        F.array_compact(F.collect_set("item")).alias("items")))
+def _hits_of(texts: DataFrame, windows: DataFrame, window: int) -> DataFrame:
     vocabulary = [r[0] for r in windows.select(F.explode("window")).distinct().collect()]
     counts = _word_counts(texts, vocabulary)
     placed = windows.select("window", "items", F.posexplode("window").alias("offset", "word")).join(counts, "word", "left")

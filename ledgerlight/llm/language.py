@@ -124,13 +124,24 @@ def _labelled(docs: DataFrame, text_col: str, label_col: str) -> DataFrame:
                               F.lit(1 << 20)).alias("draw")).where("text is not null and label is not null")
 
 
+def _fit_one(rows: pa.Table, weights: np.ndarray) -> pa.Table:
+    """The centroids and least cosines of one language from the trigram counts of its sample."""
+    # Sorted, as the order in which rows arrive differs from run to run.
+    counts = np.array([np.frombuffer(v, np.float32) for v in sorted(rows.column("vector").to_pylist())])
+    found = cluster(_unit(counts * weights), CENTROIDS)
+    least = least_cosines(counts, weights, found)
+    return pa.table({"label": rows.column("label").slice(0, 1), "centroids": [found.astype(float).tobytes()],
+                     "limits": [least.astype(float).tobytes()]})
+
+
 def fit_languages(docs: DataFrame, text_col: str = "text", label_col: str = "lang",
                   sample_per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
     """Learn from the rows of ``docs`` that have a text and a label.
 
     Document frequencies are counted over all of them.  Centroids are fitted to
     about ``sample_per_language`` rows of each language, drawn by a hash of the
-    remaining columns, so what reaches Spark's driver program is bounded.
+    remaining columns.  Each language is fitted in a task of its own, and only
+    its centroids and limits, about 50 KB, reach Spark's driver program.
     """
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(BUCKETS + 1, np.int64)
@@ -153,15 +164,14 @@ def fit_languages(docs: DataFrame, text_col: str = "text", label_col: str = "lan
     sizes = rows.groupBy("label").agg(F.count(F.lit(1)).alias("n"))
     share = F.lit(float(sample_per_language << 20)) / F.col("n")
     sample = rows.join(F.broadcast(sizes), "label").where(F.col("draw") < share)  # one row per language
-    by_language: dict[str, list] = {}
-    for label, vector in sample.select("label", "text").mapInArrow(vectors, "label string, vector binary").collect():
-        by_language.setdefault(label, []).append(np.frombuffer(vector, np.float32))
+    fitted = sample.select("label", "text").mapInArrow(vectors, "label string, vector binary").groupBy("label").applyInArrow(
+        lambda rows: _fit_one(rows, weights), "label string, centroids binary, limits binary")
     centroids, languages, limits = [], [], {}
-    for label, counts in sorted(by_language.items()):
-        found = cluster(_unit(np.array(counts) * weights), CENTROIDS)
+    for label, found, least in sorted(fitted.collect()):
+        found = np.frombuffer(found).reshape(-1, BUCKETS)
         centroids += list(found)
         languages += [label] * len(found)
-        limits[label] = least_cosines(np.array(counts), weights, found)
+        limits[label] = np.frombuffer(least)
     return LanguageModel(weights, np.array(centroids).reshape(-1, BUCKETS), languages, limits)
 
 

@@ -60,6 +60,49 @@ NAMES = [
     ("vim", "vim license"), ("w3c", "w3c software(?: notice and)? license"), ("wtfpl", "wtfpl"), ("x11", "x11 license"),
     ("zlib", "zlib(?: libpng)? license"), ("zpl-2.1", "zope public license"),
 ]
+# Further licenses, written out.
+NAMES += [
+    ("aladdin", "aladdin free public license"), ("apl-1.0", "adaptive public license"), ("bittorrent", "bittorrent open source license"),
+    ("bsd-1-clause", r"bsd 1 clause(?: license)?"), ("bsd-3-clause", "revised bsd license"), ("bsd-3-clause", "modified bsd license"),
+    ("bsd-3-clause-clear", "clear bsd license"), ("bsd-2-clause", "freebsd license"), ("beerware", r"beer ?ware license"),
+    ("blueoak-1.0.0", r"blue oak model license(?: 1 0 0)?"), ("cal-1.0", "cryptographic autonomy license"),
+    ("cdla-permissive", r"community data license agreement permissive"), ("cdla-sharing", "community data license agreement sharing"),
+    ("cnri-python", "cnri open source license agreement"), ("commons-clause", "commons clause license condition"),
+    ("condor-1.1", "condor public license"), ("cpal-1.0", "common public attribution license"), ("cpol", "code project open license"),
+    ("curl", "curl license"), ("d-fsl", "deutsche freie software lizenz"), ("ecos-2.0", r"ecos license(?: version 2 0)?"),
+    ("efl-2.0", "eiffel forum license"), ("elastic-2.0", r"elastic license(?: version| v)? ?2(?: 0)?"), ("elastic", "elastic license"),
+    ("eudatagrid", "eu datagrid software license"), ("fair", "fair license"), ("frameworx-1.0", "frameworx open license"),
+    ("freetype", r"freetype (?:project )?license"), ("fsl-1.1", "functional source license"), ("gfdl-1.2", r"gnu free documentation license(?: version)? 1 2"),
+    ("hippocratic", "hippocratic license"), ("hpnd", "historical permission notice and disclaimer"), ("ibm-pl-1.0", "ibm public license"),
+    ("icu", "icu license"), ("ijg", "independent jpeg group license"), ("imagemagick", "imagemagick license"), ("intel", "intel open source license"),
+    ("ipa", "ipa font license"), ("json", "json license"), ("libpng", "libpng license"), ("lpl-1.02", "lucent public license"),
+    ("llama", r"llama(?: [23](?: [0-9])?)? community license(?: agreement)?"), ("mit-0", "mit no attribution"), ("motosoto", "motosoto open source license"),
+    ("mulanpsl-2.0", r"mulan permissive software license(?: version| v)? ?2"), ("nasa-1.3", "nasa open source agreement"),
+    ("naumen", "naumen public license"), ("netcdf", "netcdf license"), ("nokia", "nokia open source license"), ("nposl-3.0", "non profit open software license"),
+    ("npl-1.1", "netscape public license"), ("oclc-2.0", "oclc research public license"), ("odc-by-1.0", "open data commons attribution license"),
+    ("ogl", r"open government licen[cs]e(?: v[1-3])?"), ("oldap-2.8", "openldap public license"), ("opl-1.0", "open publication license"),
+    ("openrail", r"open ?rail(?: m)? license"), ("parity", "parity public license"), ("pddl-1.0", "open data commons public domain dedication"),
+    ("polyform-noncommercial", "polyform noncommercial license"), ("polyform-small-business", "polyform small business license"),
+    ("prosperity", "prosperity public license"), ("rpl-1.5", "reciprocal public license"), ("rpsl-1.0", "realnetworks public source license"),
+    ("sgi-b-2.0", "sgi free software license b"), ("simpl-2.0", "simple public license"), ("sissl", "sun industry standards source license"),
+    ("sleepycat", "sleepycat license"), ("spl-1.0", "sun public license"), ("tcl", r"tcl(?: tk)? license"), ("ucl-1.0", "upstream compatibility license"),
+    ("vsl-1.0", "vovida software license"), ("watcom-1.0", "sybase open watcom public license"), ("wxwindows", "wxwindows library licen[cs]e"),
+    ("xfree86", "xfree86 license"), ("xnet", "x net license"), ("zend-2.0", "zend license"),
+]
+# Short forms, which mean a license only where something like "License:" or "released under" comes before them.
+SHORT_FORMS = [
+    ("0bsd", "0bsd"), ("agpl-3.0", r"agpl ?v?3(?: 0)?(?: only| or later)?"), ("agpl", "agpl"), ("apache-2.0", r"(?:apache|asl)(?: version| v)? ?2(?: 0)?"),
+    ("apache", "apache"), ("artistic-2.0", "artistic 2 0"), ("bsd-2-clause", "bsd 2 clause"), ("bsd-3-clause", "bsd 3 clause"), ("bsd", "bsd"),
+    ("bsl-1.0", "bsl 1 0"), ("busl-1.1", "busl 1 1"), ("cc0-1.0", "cc0(?: 1 0)?"), ("cc-by-4.0", "cc by 4 0"), ("cc-by-sa-4.0", "cc by sa 4 0"),
+    ("cddl-1.0", "cddl(?: 1 0)?"), ("epl-1.0", "epl ?v?1(?: 0)?"), ("epl-2.0", "epl ?v?2(?: 0)?"), ("eupl-1.2", "eupl(?: 1 2)?"),
+    ("gpl-2.0", r"(?:gnu )?gpl(?: version)? ?v?2(?: 0)?(?: only| or later)?"), ("gpl-3.0", r"(?:gnu )?gpl(?: version)? ?v?3(?: 0)?(?: only| or later)?"),
+    ("gpl-any", "(?:gnu )?gpl"), ("isc", "isc"), ("lgpl-2.1", r"(?:gnu )?lgpl(?: version)? ?v?2 1(?: only| or later)?"),
+    ("lgpl-3.0", r"(?:gnu )?lgpl(?: version)? ?v?3(?: 0)?(?: only| or later)?"), ("lgpl", "(?:gnu )?lgpl"), ("mit", "mit"), ("mpl-2.0", "mpl ?v?2(?: 0)?"),
+    ("ms-pl", "ms pl"), ("ofl-1.1", "ofl(?: 1 1)?"), ("proprietary", "proprietary"), ("proprietary", "unlicensed"), ("proprietary", "see license in"),
+    ("public-domain", "public domain"), ("psf-2.0", "psf(?: 2 0)?"), ("unlicense", "unlicense"), ("wtfpl", "wtfpl"), ("zlib", "zlib"),
+]
+# Fields of manifests, package classifiers and headings that name a license.
+FIELDS = ["license(?: expression| type| id| name)?", "licence", "licensed(?: under)?"]
 # Sentences that put a text under a license, by their first word.
 NOTICES = [f"{verb} under(?: the)?(?: terms(?: and conditions)? of)?(?: the)?" for verb in (
     "licensed", "released", "distributed", "available", "published")]
@@ -69,16 +112,27 @@ CLAUSES = [
     ("proprietary", "unauthorized copying of this"), ("mit", "permission is hereby granted free of charge to any person"),
     ("isc", "permission to use copy modify and or distribute this software for any purpose"),
     ("bsd", "redistribution and use in source and binary forms"), ("reserved-some", "some rights reserved"),
-    ("public-domain", "dedicated to the public domain"), ("copyright", r"copyright(?: c)? (?:19|20)[0-9]{2}"),
+    ("apache", "unless required by applicable law or agreed to in writing software"), ("apache", "you may not use this file except in compliance with"),
+    ("gpl-any", "this program is free software you can redistribute it and or modify it"), ("lgpl", "this library is free software you can redistribute it"),
+    ("gpl-any", "everyone is permitted to copy and distribute verbatim copies of this license document"),
+    ("bsd", "neither the name of(?: [^ ]+){1,8} nor the names of its contributors"), ("bsd-4-clause", "all advertising materials mentioning features or use of this software"),
+    ("mpl", "this source code form is subject to the terms of"), ("bsl-1.0", "permission is hereby granted free of charge to any person or organization obtaining"),
+    ("zlib", "altered source versions must be plainly marked as such"), ("unlicense", "this is free and unencumbered software released into the public domain"),
+    ("wtfpl", "you just do what the fuck you want to"), ("beerware", "if we meet some day and you think this stuff is worth it"),
+    ("public-domain", "released into the public domain"), ("public-domain", "no rights reserved"), ("no-warranty", "provided as is without warranty of any kind"),
+    ("proprietary", "do not distribute without permission"), ("proprietary", "no part of this publication may be reproduced"),
+    ("proprietary", "for internal use only"), ("evaluation", "for evaluation purposes only"), ("noncommercial", "for non ?commercial use only"),
+    ("noncommercial", "free for (?:personal|academic|educational) use"), ("public-domain", "dedicated to the public domain"), ("copyright", r"copyright(?: c)? (?:19|20)[0-9]{2}"),
 ]
 # Priority of each kind of rule, and how surely it tells that the text is under the license.
 PRIORITIES = {"spdx": (4, 1.0), "notice": (3, 0.9), "clause": (2, 0.8), "name": (2, 0.6), "base": (1, 0.5)}
 
 
 def signature_rules() -> list[tuple[str, str, str, str]]:
-    """``(keyword, expression, label, kind)``: every name alone and in each notice, SPDX tags, clauses, base phrases."""
+    """``(keyword, expression, label, kind)``: names alone and in each notice, short forms behind fields and notices, SPDX tags, clauses, base phrases."""
     found = [("name", label, name) for label, name in NAMES]
-    found += [("notice", label, f"{notice} {name}") for notice in NOTICES for label, name in NAMES]
+    found += [("notice", label, f"{notice} {name}") for notice in NOTICES for label, name in NAMES + SHORT_FORMS]
+    found += [("notice", label, f"{field} {name}") for field in FIELDS for label, name in SHORT_FORMS]
     found += [("spdx", label, "spdx license identifier " + label.replace("-", " ").replace(".", " "))
               for label in dict.fromkeys(label for label, _ in NAMES)]
     found += [("clause", *clause) for clause in CLAUSES] + [("base", *phrase) for phrase in BASE_PHRASES.items()]

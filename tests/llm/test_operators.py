@@ -108,8 +108,8 @@ def test_benchmark_hits(spark, docs):
         words = WORD.findall(_lower(text))
         for i in range(max(1, len(words) - 9) if words else 0):
             windows.setdefault(tuple(words[i:i + 10]), set()).add(item)
-    for items_per_pass in (2000, 2):
-        found = decontamination.benchmark_hits(docs, benchmark, items_per_pass=items_per_pass)
+    for windows_per_pass in (50_000, 40):  # with 40, long items are spread over several passes
+        found = decontamination.benchmark_hits(docs, benchmark, windows_per_pass=windows_per_pass)
         got = {r.doc_id: r for r in found.select("*", decontamination.covered_words(found.spans).alias("n")).collect()}
         for i, text in enumerate(TEXTS):
             words, hit, names = WORD.findall(_lower(text)), set(), set()
@@ -129,6 +129,41 @@ def test_license_detections(spark):
     assert len(license_scan.signature_rules()) > 300
 
 
+@pytest.mark.parametrize("text, label", [
+    ("License: MIT", "mit"), ('license = "Apache-2.0"', "apache-2.0"), ("Released under GPL v3", "gpl-3.0"), ("Licence: BSD-3-Clause", "bsd-3-clause"),
+    ('"license": "LGPL-2.1-or-later"', "lgpl-2.1"), ("License :: Public Domain", "public-domain"), ("the Sleepycat License", "sleepycat"),
+    ("This is mit den Kindern gpl", None), ("a driving license", None)])
+def test_short_forms_of_licenses(spark, text, label):
+    found = license_scan.license_detections(spark.createDataFrame([(1, text)], "doc_id int, text string")).first().detections
+    assert [d.label for d in found] == ([label] if label else [])
+
+
+def test_base_phrases_are_found_wherever_they_stand(spark):
+    random = np.random.default_rng(4)
+    parts = ["CC", "by", "general", "public", "license", "all", "rights", "reserved", "gnu", "mit", "4", "0", "x"]
+    texts = [" ".join(random.choice(parts, 60)) for _ in range(30)] + ["cc-by " * 30_000]
+    expected = {i: sorted((at, label) for label, phrase in license_scan.BASE_PHRASES.items() for at in range(len(w))
+                          if w[at:at + phrase.count(" ") + 1] == phrase.split())
+                for i, w in enumerate(WORD.findall(_lower(t)) for t in texts)}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    got = {r.doc_id: sorted((d.start, d.label) for d in r.detections if d.kind == "base") for r in license_scan.license_detections(docs).collect()}
+    assert got == expected
+
+
+def test_many_languages_are_fitted_apart(spark):
+    # 300 made-up languages, each with its own few letters.
+    random = np.random.default_rng(1)
+    rows = []
+    for k in range(300):
+        letters = [chr(0x4E00 + 20 * k + i) for i in range(6)]
+        rows += [(i, " ".join("".join(random.choice(letters, 4)) for _ in range(20)), f"l{k}") for i in range(4)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, lang string")
+    model = language.fit_languages(docs)
+    assert len(model.limits) == 300 and len(model.languages) == len(model.centroids) >= 300
+    found, _ = model.predict(np.array([language.trigram_counts(r[1]) for r in rows]))
+    assert np.mean([f == r[2] for f, r in zip(found, rows)]) > 0.95
+
+
 def test_url_filter(spark):
     # Made-up pages: a rule blocks one section, and the same template without its rule's slash is judged by what was learned.
     urls = [f"http://shop.example.com/de/{i}" for i in range(60)] + [f"http://shop.example.com/en/{i}" for i in range(60)]
