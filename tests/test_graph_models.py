@@ -170,3 +170,14 @@ def test_risk_propagation_matches_plain_iteration(spark):
         risk = new
     assert got.keys() == risk.keys()
     assert all(math.isclose(got[m], risk[m], abs_tol=1e-6) for m in risk)
+
+
+def test_busy_hours_and_days_are_counted_in_one_join(spark):
+    # Transactions made up for the test: one card, two of them in the same hour and a third on the same day.
+    times = ["2025-03-01 10:05:00", "2025-03-01 10:55:00", "2025-03-01 23:10:00", "2025-03-02 10:20:00", None]
+    rows = spark.createDataFrame([(f"t{k}", 1, t, 10.0, 5.0) for k, t in enumerate(times)],
+                                 "trans_num string, cc_num long, t string, amt double, distance_customer_merchant double")
+    context = models.card_context(rows.withColumn("transaction_timestamp", F.to_timestamp("t")).drop("t"))
+    found = {r["trans_num"]: (r["txns_1h"], r["txns_24h"]) for r in context.collect()}
+    assert found == {"t0": (2, 3), "t1": (2, 3), "t2": (1, 3), "t3": (1, 1), "t4": (0, 0)}
+    assert context._jdf.queryExecution().analyzed().toString().count("Join LeftOuter") == 5
