@@ -154,7 +154,7 @@ def trailing_counts(df: DataFrame, key: str, spans: dict[str, int], amount_spans
     dec = "decimal(38,6)"
     us = F.unix_micros(F.col(ts))
     amt = F.coalesce(F.col(amount).cast(dec), F.lit(0).cast(dec))
-    offsets = [("end", 1)] + [(f"start_{n}", -s * 1_000_000) for n, s in {**spans, **amount_spans}.items()]
+    offsets = [("end", 1)] + [(f"start_{s}", -s * 1_000_000) for s in dict.fromkeys([*spans.values(), *amount_spans.values()])]
     carried = [F.col(c).alias(f"_carry_{c}") for c in carry]
     real = df.select(F.col(key), F.col(tie).alias("_origin"), us.alias("_t"), F.lit(1).alias("_kind"),
                      F.lit("").alias("_probe"), F.lit(1).cast("long").alias("_c"), amt.alias("_a"),
@@ -175,9 +175,9 @@ def trailing_counts(df: DataFrame, key: str, spans: dict[str, int], amount_spans
         *[pick(n, "_ra").alias(f"_ra_{n}") for n, _ in offsets],
         F.max("_own").alias("_own"), *[F.max(f"_carry_{c}").alias(c) for c in carry])
     cols = [F.col(key), F.col("_origin").alias(tie), *[F.col(c) for c in carry]]
-    cols += [(F.col("_rc_end") - F.col(f"_rc_start_{n}") - 1).cast("bigint").alias(n) for n in spans]
-    cols += [(F.col("_ra_end") - F.col(f"_ra_start_{n}") - F.col("_own")).cast("double").alias(n)
-             for n in amount_spans]
+    cols += [(F.col("_rc_end") - F.col(f"_rc_start_{s}") - 1).cast("bigint").alias(n) for n, s in spans.items()]
+    cols += [(F.col("_ra_end") - F.col(f"_ra_start_{s}") - F.col("_own")).cast("double").alias(n)
+             for n, s in amount_spans.items()]
     return read.select(*cols)
 
 

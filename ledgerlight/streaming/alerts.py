@@ -59,13 +59,14 @@ def train_alert_model(feed: DataFrame, path: str, as_of: str | dt.date | None =
     would be alerted.
     """
     spark = feed.sparkSession
-    silver = enrich(earliest_arrivals(feed), as_of)
+    # Kept, as several steps read it and finding first arrivals shuffles whole transactions.
+    silver = enrich(earliest_arrivals(feed), as_of).select(*COLUMNS, "is_fraud").persist(StorageLevel.DISK_ONLY)
     card_profiles(silver).write.mode("overwrite").parquet(join_path(path, "profiles"))
     recent = trailing_counts(silver, "cc_num", {"txns_24h": DAY_SECONDS}, {"amount_24h": DAY_SECONDS}, ts="ingested_at")
     rows = _inputs(silver.join(recent, ["cc_num", "trans_num"]), spark.read.parquet(join_path(path, "profiles"))).where(
         "is_fraud is not null").select(F.col("is_fraud").cast("double").alias("label"), "category_key", "gender_key", *INPUTS,
                                        (F.pmod(F.xxhash64("cc_num"), F.lit(5)) == 0).alias("held_out"))
-    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    rows = rows.persist(StorageLevel.DISK_ONLY)
     try:
         model = fraud_pipeline(max_depth=4, inputs=INPUTS).fit(rows.where("not held_out"))
         model.write().overwrite().save(join_path(path, "model"))
@@ -74,6 +75,7 @@ def train_alert_model(feed: DataFrame, path: str, as_of: str | dt.date | None =
         threshold.select(F.coalesce("threshold", F.lit(0.5)).alias("threshold")).write.mode("overwrite").parquet(join_path(path, "threshold"))
     finally:
         rows.unpersist()
+        silver.unpersist()
 
 
 def _recent_activity(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:

@@ -159,3 +159,9 @@ def test_busy_card_is_spread_over_tasks(spark):
         for k, v in before.items():
             spark.conf.set(k, v)
     assert max(tasks) < 10_000
+
+
+def test_windows_of_one_length_share_their_probes(spark, df):
+    both = seq.trailing_counts(df, "cc_num", {"c24": 86400}, {"a24": 86400})
+    plan = both._jdf.queryExecution().analyzed().toString()
+    assert "_rc_start_86400" in plan and "start_c24" not in plan and "start_a24" not in plan
