@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from ledgerlight.functions.features import enrich
-from ledgerlight.operators import marts
-from ledgerlight.plans import reports
+from ledgerlight.operators import marts, models
+from ledgerlight.plans import reports, runs
 from ledgerlight.sources.tables import load_feed
 
 
@@ -37,3 +39,14 @@ def test_card_profile_deduplicates_only_its_columns(spark, sf_small):
 
 def test_duplicate_report_does_not_multiply_rows(spark, sf_small):
     assert "Expand" not in _plan(reports.duplicate_report(spark, sf_small))
+
+
+def test_fraud_model_reads_stored_inputs(spark, sf_small, monkeypatch):
+    read = {}
+    monkeypatch.setattr(models, "train_fraud_model", lambda silver, path: read.update(training=silver))
+    monkeypatch.setattr(models, "score", lambda model, silver: read.update(holdout=silver) or silver.withColumn("fraud_score", F.lit(0.5)))
+    scores = runs.fraud_scoring_holdout(spark, sf_small)
+    assert scores.count() == load_feed(spark, sf_small, "card_txns_test").select("trans_num").distinct().count()
+    for silver in read.values():
+        assert silver.columns == models.SILVER_INPUTS
+        assert not any(sf_small in f for f in silver.inputFiles())
